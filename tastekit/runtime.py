@@ -55,3 +55,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """``out_dir`` when given, else a new folder for ``job`` under the checkpoint folder."""
+    return out_dir if out_dir else scratch_path(spark, job)
+
+
+def write_table(df: DataFrame, out_dir: str, name: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as the Parquet table ``out_dir/name`` and return the written table.
+
+    Reading the written table back means callers continue from durable data
+    rather than recomputing the lineage that produced it.
+    """
+    path = os.path.join(out_dir, name)
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
