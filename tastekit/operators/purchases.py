@@ -39,15 +39,24 @@ def purchase_summary(purchases: DataFrame, approx_customers: bool = False, rsd:
     per_product = purchases.groupBy("product").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue")
     )
+    if approx_customers:
+        customers = purchases.agg(F.approx_count_distinct("customer", rsd).alias("c"))
+    else:
+        customers = purchases.agg(F.count_distinct("customer").alias("c"))
+    return summary_from_parts(per_product, customers)
+
+
+def summary_from_parts(per_product: DataFrame, customers: DataFrame) -> DataFrame:
+    """The one-row summary from ``(product, n, revenue)`` rows and a one-row ``c`` customer count.
+
+    Kept apart so that pre-aggregated parts (for example those written by a
+    streaming job) give the same statistics as the raw purchases.
+    """
     totals = per_product.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_orders"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("product").alias("product"))).alias("_top"),
     )
-    if approx_customers:
-        customers = purchases.agg(F.approx_count_distinct("customer", rsd).alias("c"))
-    else:
-        customers = purchases.agg(F.count_distinct("customer").alias("c"))
     return totals.select(
         "n_orders",
         customers.scalar().cast("bigint").alias("n_customers"),
