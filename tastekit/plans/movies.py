@@ -16,6 +16,56 @@ from tastekit.operators import metrics, ratings, recommend
 from tastekit.runtime import output_dir, read_table, write_table
 from tastekit.sources.movies import merge_latest_ratings, movie_load_audit, parse_movie_lines
 
+
+# Reference SQL (DuckDB dialect) over the raw tables, each a view named as its table.
+# Tests run it beside the Spark jobs; it states what the jobs return, not how they run.
+FLAGGED_MOVIE_LINES_SQL = r"""
+WITH parts AS (
+  SELECT line_id, file_name, received_at, line,
+         string_split(regexp_replace(line, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '::') AS f
+  FROM movie_rating_lines
+)
+SELECT *, coalesce(
+    len(f) >= 4
+    AND regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND isfinite(TRY_CAST(f[3] AS DOUBLE))
+    AND regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL, false) AS ok
+FROM parts
+"""
+
+MOVIE_RATINGS_SQL = f"""
+SELECT line_id, file_name, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS item_id,
+       TRY_CAST(f[3] AS DOUBLE) AS rating, TRY_CAST(f[4] AS BIGINT) AS ts
+FROM ({FLAGGED_MOVIE_LINES_SQL}) WHERE ok
+"""
+
+INVALID_MOVIE_LINES_SQL = f"""
+SELECT line_id, file_name, line FROM ({FLAGGED_MOVIE_LINES_SQL}) WHERE NOT ok
+"""
+
+MOVIE_LOAD_AUDIT_SQL = f"""
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE ok) AS n_valid,
+       count(*) FILTER (WHERE NOT ok) AS n_invalid,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM ({FLAGGED_MOVIE_LINES_SQL}) GROUP BY file_name
+"""
+
+CURRENT_MOVIE_RATINGS_SQL = f"""
+SELECT user_id, item_id, rating, ts, line_id FROM ({MOVIE_RATINGS_SQL})
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, line_id DESC) = 1
+"""
+
+SMALLEST_IDS_SQL = f"""
+WITH r AS ({MOVIE_RATINGS_SQL})
+SELECT 'user' AS kind, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank, id
+FROM (SELECT DISTINCT user_id AS id FROM r) QUALIFY rank <= 3
+UNION ALL
+SELECT 'item' AS kind, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank, id
+FROM (SELECT DISTINCT item_id AS id FROM r) QUALIFY rank <= 3
+"""
+
 # Explicit ALS settings of the movie job: rank, iterations, regularisation, seed.
 MOVIE_RANK = 10
 MOVIE_ITERS = 5

@@ -9,6 +9,44 @@ from tastekit.runtime import output_dir, read_table, write_table
 from tastekit.sources.purchases import parse_purchase_lines
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, each a view named as its table.
+# Tests run it beside the Spark jobs; it states what the jobs return, not how they run.
+VALID_PURCHASES_SQL = r"""
+WITH parts AS (
+  SELECT line_id, string_split(line, ',') AS f FROM purchase_lines
+), typed AS (
+  SELECT line_id, f[1] AS customer, f[2] AS product, len(f) AS n_fields,
+         regexp_replace(f[3], '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS amount_text
+  FROM parts
+), priced AS (
+  SELECT line_id, customer, product,
+         TRY_CAST(round(TRY_CAST(regexp_extract(amount_text, '^[+-]?[0-9]+(\.[0-9]{0,3})?', 0)
+                                 AS DECIMAL(38,3)), 2) AS DECIMAL(18,2)) AS amount
+  FROM typed
+  WHERE n_fields >= 3 AND regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]+)?')
+)
+SELECT * FROM priced WHERE amount IS NOT NULL
+"""
+
+PRODUCT_COUNTS_SQL = f"""
+SELECT product, count(*) AS n_orders FROM ({VALID_PURCHASES_SQL}) GROUP BY product
+"""
+
+TOP_PRODUCT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_orders DESC, product) AS INTEGER) AS rank, product, n_orders
+FROM ({PRODUCT_COUNTS_SQL}) QUALIFY rank <= 1
+"""
+
+PURCHASE_STATISTICS_SQL = f"""
+WITH p AS ({VALID_PURCHASES_SQL}), c AS ({PRODUCT_COUNTS_SQL})
+SELECT (SELECT count(*) FROM p) AS n_orders,
+       (SELECT count(DISTINCT customer) FROM p) AS n_customers,
+       CAST(coalesce((SELECT sum(amount) FROM p), 0) AS DECIMAL(28,2)) AS revenue,
+       (SELECT product FROM c ORDER BY n_orders DESC, product LIMIT 1) AS top_product,
+       (SELECT n_orders FROM c ORDER BY n_orders DESC, product LIMIT 1) AS top_count
+"""
+
+
 def purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid typed purchases, as a lazy plan."""
     return parse_purchase_lines(read_table(spark, data_dir, "purchase_lines")).valid

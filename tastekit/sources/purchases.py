@@ -38,7 +38,8 @@ def parse_purchase_lines(lines: DataFrame, scale: int = 2) -> Parsed:
             "amount",
             F.when(
                 F.col("reason").isNull(),
-                F.round(amount_text.try_cast("decimal(38,10)"), scale).try_cast(f"decimal(18,{scale})"),
+                F.round(_first_digits(amount_text, scale + 1).try_cast(f"decimal(38,{scale + 1})"), scale)
+                .try_cast(f"decimal(18,{scale})"),
             ),
         )
         .withColumn(
@@ -52,3 +53,14 @@ def parse_purchase_lines(lines: DataFrame, scale: int = 2) -> Parsed:
         .drop("_parts")
     )
     return split_on_reason(flagged, PURCHASE_COLUMNS, ["line_id", "line"])
+
+
+def _first_digits(text, fraction_digits: int):
+    """The number text cut after ``fraction_digits`` fraction digits.
+
+    Rounding half away from zero to ``n`` places depends only on the digit
+    at place ``n + 1``, so cutting there first keeps the rounding exact for
+    any number of written digits (a cast to a fixed scale would round once
+    already and could round twice).
+    """
+    return F.regexp_extract(text, rf"\A[+-]?[0-9]+(\.[0-9]{{0,{fraction_digits}}})?", 0)
