@@ -85,7 +85,10 @@ def mean_baseline(bucketed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2))).alias("baseline_rmse"),
     )
-    return stats.crossJoin(errs).select("n_history", "n_test", "mean_rating", "baseline_rmse")
+    return errs.select(
+        stats.select("n_history").scalar().alias("n_history"), "n_test",
+        mean.alias("mean_rating"), "baseline_rmse",
+    )
 
 
 def cold_start_coverage(bucketed: DataFrame, train: DataFrame | None = None) -> DataFrame:

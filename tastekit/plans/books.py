@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.operators import ratings, recommend
@@ -194,10 +194,7 @@ def model_report(bm: BookModel) -> DataFrame:
     The baseline is scored on the same test rows as the model (those whose
     user and book are in train), so the comparison is like for like.
     """
-    best = bm.grid.trials.where("is_best").select(
-        F.col("rank").alias("best_rank"), F.col("reg").alias("best_reg"),
-        F.col("iters").alias("best_iters"), "validation_rmse",
-    )
+    best = bm.grid.trials.where("is_best")
     history = bm.train.unionByName(bm.validation)
     mean = history.agg(F.avg("rating")).scalar()
     scored = recommend.score_pairs(bm.grid.best_model, bm.test.select("user_id", "item_id", "rating"))
@@ -206,15 +203,21 @@ def model_report(bm: BookModel) -> DataFrame:
         rmse_column("prediction", "rating").alias("test_rmse"),
         F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2))).alias("baseline_rmse"),
     )
-    counts = bm.train.agg(F.count(F.lit(1)).cast("bigint").alias("n_train")).crossJoin(
-        bm.validation.agg(F.count(F.lit(1)).cast("bigint").alias("n_validation"))
-    ).crossJoin(bm.test.agg(F.count(F.lit(1)).cast("bigint").alias("n_test")))
-    return best.crossJoin(test_stats).crossJoin(counts).select(
-        F.col("best_rank").cast("int"), F.col("best_reg").cast("double"), F.col("best_iters").cast("int"),
-        F.col("validation_rmse").cast("double"), F.col("test_rmse").cast("double"),
-        F.col("baseline_rmse").cast("double"),
+
+    def n_rows(df: DataFrame) -> Column:
+        return df.agg(F.count(F.lit(1))).scalar().cast("bigint")
+
+    def chosen(col: str) -> Column:
+        return best.select(col).scalar()
+
+    return test_stats.select(
+        chosen("rank").cast("int").alias("best_rank"), chosen("reg").cast("double").alias("best_reg"),
+        chosen("iters").cast("int").alias("best_iters"),
+        chosen("validation_rmse").cast("double").alias("validation_rmse"),
+        F.col("test_rmse").cast("double"), F.col("baseline_rmse").cast("double"),
         improvement_pct(F.col("baseline_rmse"), F.col("test_rmse")).cast("double").alias("improvement_pct"),
-        "n_train", "n_validation", "n_test", "n_test_scored",
+        n_rows(bm.train).alias("n_train"), n_rows(bm.validation).alias("n_validation"),
+        n_rows(bm.test).alias("n_test"), "n_test_scored",
     )
 
 
