@@ -25,6 +25,90 @@ from tastekit.sources.survey import validate_answers
 
 PERSONAL_USER = 0
 
+# Reference SQL (DuckDB dialect) over the raw tables, each a view named as its table.
+# Tests run it beside the Spark jobs; it states what the jobs return, not how they run.
+CLEAN_BOOK_RATINGS_SQL = r"""
+SELECT user_id, regexp_replace(isbn, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS isbn, rating, ts
+FROM book_ratings WHERE isbn IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+"""
+
+VALID_CATALOG_LINES_SQL = r"""
+WITH parts AS (
+  SELECT line_id,
+         string_split(regexp_replace(line, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), ';') AS f
+  FROM book_lines
+), fields AS (
+  SELECT line_id, regexp_replace(f[1], '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS isbn,
+         f[2] AS title, len(f) AS n_fields
+  FROM parts
+)
+SELECT line_id, isbn, title FROM fields
+WHERE n_fields >= 2 AND regexp_full_match(isbn, '[0-9]{9}[0-9Xx]')
+"""
+
+BOOK_CATALOG_SQL = f"""
+SELECT isbn, title FROM ({VALID_CATALOG_LINES_SQL})
+QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY line_id DESC) = 1
+"""
+
+CATALOG_DUPLICATES_SQL = f"""
+SELECT isbn, count(*) AS n_lines, arg_min(title, line_id) AS first_title,
+       arg_max(title, line_id) AS kept_title
+FROM ({VALID_CATALOG_LINES_SQL}) GROUP BY isbn HAVING count(*) > 1
+"""
+
+SHORTLIST_SQL = r"""
+WITH parts AS (
+  SELECT slot, string_split(regexp_replace(line, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), ',') AS f
+  FROM shortlist
+)
+SELECT slot, regexp_replace(f[1], '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS isbn, f[2] AS description
+FROM parts
+"""
+
+RATING_PROFILE_SQL = f"""
+SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT isbn) AS n_books
+FROM ({CLEAN_BOOK_RATINGS_SQL})
+"""
+
+TOP_RATED_PER_READER_SQL = f"""
+WITH pairs AS (
+  SELECT user_id, isbn, max(rating) AS rating FROM ({CLEAN_BOOK_RATINGS_SQL})
+  WHERE rating > 0 GROUP BY user_id, isbn
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, isbn) AS INTEGER) AS rank,
+       isbn, rating
+FROM pairs QUALIFY rank <= 10
+"""
+
+RATINGS_WITHOUT_CATALOG_SQL = f"""
+SELECT isbn, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+FROM ({CLEAN_BOOK_RATINGS_SQL})
+WHERE isbn NOT IN (SELECT isbn FROM ({VALID_CATALOG_LINES_SQL}))
+GROUP BY isbn
+"""
+
+RATING_BUCKETS_SQL = f"""
+WITH b AS (
+  SELECT *, CAST(CASE WHEN ts IS NOT NULL THEN ((ts % 10) + 10) % 10
+              ELSE CAST('0x' || substr(md5('42:' || CAST(user_id AS VARCHAR) || ':' || isbn), 1, 8)
+                        AS UBIGINT) % 10 END AS INTEGER) AS bucket
+  FROM ({CLEAN_BOOK_RATINGS_SQL})
+)
+SELECT user_id, isbn, rating, ts, bucket,
+       CASE WHEN bucket <= 5 THEN 'train' WHEN bucket <= 7 THEN 'validation' ELSE 'test' END AS split
+FROM b
+"""
+
+MEAN_BASELINE_SQL = f"""
+WITH b AS ({RATING_BUCKETS_SQL}),
+h AS (SELECT count(*) AS n_history, avg(rating) AS mean_rating FROM b WHERE split <> 'test')
+SELECT h.n_history, (SELECT count(*) FROM b WHERE split = 'test') AS n_test, h.mean_rating,
+       (SELECT sqrt(avg((rating - h.mean_rating) * (rating - h.mean_rating))) FROM b WHERE split = 'test')
+         AS baseline_rmse
+FROM h
+"""
+
 
 def clean_book_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Usable ratings, written with a quarantine of unusable rows; returns the clean table."""

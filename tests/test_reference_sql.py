@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tastekit.plans import movies, purchases, survey
+from tastekit.plans import books, movies, purchases, survey
 from sqlcheck import assert_same
 
 CASES = [
@@ -20,6 +20,15 @@ CASES = [
     ("validate_answers", survey.validate_answers, survey.VALIDATED_ANSWERS_SQL),
     ("answer_counts", survey.answer_counts, survey.ANSWER_COUNTS_SQL),
     ("personal_ratings", survey.personal_ratings, survey.PERSONAL_RATINGS_SQL),
+    ("clean_book_ratings", books.clean_book_ratings, books.CLEAN_BOOK_RATINGS_SQL),
+    ("load_book_catalog", books.load_book_catalog, books.BOOK_CATALOG_SQL),
+    ("catalog_duplicate_isbns", books.catalog_duplicate_isbns, books.CATALOG_DUPLICATES_SQL),
+    ("load_shortlist", books.load_shortlist, books.SHORTLIST_SQL),
+    ("rating_profile", books.rating_profile, books.RATING_PROFILE_SQL),
+    ("top_rated_per_reader", books.top_rated_per_reader, books.TOP_RATED_PER_READER_SQL),
+    ("ratings_without_catalog", books.ratings_without_catalog_job, books.RATINGS_WITHOUT_CATALOG_SQL),
+    ("rating_buckets", books.rating_buckets, books.RATING_BUCKETS_SQL),
+    ("mean_baseline", books.mean_baseline, books.MEAN_BASELINE_SQL),
 ]
 
 
