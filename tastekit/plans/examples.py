@@ -9,6 +9,18 @@ from tastekit.runtime import output_dir, read_table, write_table
 from tastekit.sources.examples import validate_examples
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, each a view named as its table.
+# Tests run it beside the Spark jobs; it states what the jobs return, not how they run.
+
+USABLE_EXAMPLES_SQL = """
+SELECT example_id, label, features, CASE WHEN label IS NULL THEN 'score' ELSE 'train' END AS role
+FROM examples
+WHERE len(features) = 4 AND list_count(features) = 4
+  AND NOT list_bool_or(list_transform(features, lambda x: isnan(x)))
+  AND (label IS NULL OR label = 0.0 OR label = 1.0)
+"""
+
+
 def labeled_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Usable examples with their role; unusable ones written to a quarantine with a reason."""
     parsed = validate_examples(read_table(spark, data_dir, "examples"))

@@ -10,6 +10,22 @@ from tastekit.runtime import read_table
 from tastekit.sources.messages import label_messages
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, each a view named as its table.
+# Tests run it beside the Spark jobs; it states what the jobs return, not how they run.
+
+LABELLED_MESSAGES_SQL = """
+SELECT line_id AS doc_id, line AS text,
+       CAST(CASE source WHEN 'spam.txt' THEN 1.0 WHEN 'ham.txt' THEN 0.0 END AS DOUBLE) AS label
+FROM message_lines
+"""
+
+MESSAGE_TERMS_SQL = """
+SELECT line_id AS doc_id, string_split(line, ' ') AS tokens,
+       CAST(len(string_split(line, ' ')) AS INTEGER) AS n_tokens
+FROM message_lines
+"""
+
+
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per message line: spam 1.0, ham 0.0."""
     return label_messages(read_table(spark, data_dir, "message_lines"))

@@ -39,7 +39,7 @@ def spark_rows(df: DataFrame):
 
 def _norm(v):
     if isinstance(v, float):
-        return ("f", None) if math.isnan(v) else ("f", round(v, 9))
+        return ("f", None) if math.isnan(v) else ("f", float(f"{v:.12g}"))
     if isinstance(v, Decimal):
         return ("d", v.normalize())
     if isinstance(v, (list, tuple)):

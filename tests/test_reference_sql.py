@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tastekit.plans import books, movies, purchases, survey
+from tastekit.plans import books, examples, messages, movies, points, purchases, survey
 from sqlcheck import assert_same
 
 CASES = [
@@ -29,6 +29,13 @@ CASES = [
     ("ratings_without_catalog", books.ratings_without_catalog_job, books.RATINGS_WITHOUT_CATALOG_SQL),
     ("rating_buckets", books.rating_buckets, books.RATING_BUCKETS_SQL),
     ("mean_baseline", books.mean_baseline, books.MEAN_BASELINE_SQL),
+    ("load_points", points.load_points, points.POINTS_SQL),
+    ("point_vectors", points.point_vectors, points.POINT_VECTORS_SQL),
+    ("assign_clusters", points.assign_clusters, points.ASSIGNED_POINTS_SQL),
+    ("cluster_quality", points.cluster_quality, points.CLUSTER_QUALITY_SQL),
+    ("load_messages", messages.load_messages, messages.LABELLED_MESSAGES_SQL),
+    ("tokenize_messages", messages.tokenize_messages, messages.MESSAGE_TERMS_SQL),
+    ("labeled_examples", examples.labeled_examples, examples.USABLE_EXAMPLES_SQL),
 ]
 
 
