@@ -36,14 +36,32 @@ def purchase_summary(purchases: DataFrame, approx_customers: bool = False, rsd:
     deviation ``rsd``; the default 1% keeps it well inside a 5% error bound
     while avoiding the shuffle of every distinct customer key.
     """
-    per_product = purchases.groupBy("product").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue")
-    )
     if approx_customers:
+        per_product = purchases.groupBy("product").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue")
+        )
         customers = purchases.agg(F.approx_count_distinct("customer", rsd).alias("c"))
-    else:
-        customers = purchases.agg(F.count_distinct("customer").alias("c"))
-    return summary_from_parts(per_product, customers)
+        return summary_from_parts(per_product, customers)
+    # One aggregation over two grouping sets: per product (rows, revenue) and
+    # per customer (presence). The input is computed once and shuffled once;
+    # partial aggregation runs map-side for both sets.
+    parts = purchases.groupingSets([["product"], ["customer"]], "product", "customer").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"),
+        F.grouping("customer").alias("_by_product"),
+    )
+    by_product = F.col("_by_product") == 1
+    totals = parts.agg(
+        F.coalesce(F.sum(F.when(by_product, F.col("n"))), F.lit(0)).cast("bigint").alias("n_orders"),
+        F.count(F.when(~by_product & F.col("customer").isNotNull(), F.lit(1))).alias("n_customers"),
+        F.coalesce(F.sum(F.when(by_product, F.col("revenue"))), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.min(F.when(by_product, F.struct((-F.col("n")).alias("neg_n"), F.col("product").alias("product"))))
+        .alias("_top"),
+    )
+    return totals.select(
+        "n_orders", F.col("n_customers").cast("bigint"), "revenue",
+        F.col("_top.product").alias("top_product"),
+        (-F.col("_top.neg_n")).cast("bigint").alias("top_count"),
+    )
 
 
 def summary_from_parts(per_product: DataFrame, customers: DataFrame) -> DataFrame:

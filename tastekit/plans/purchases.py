@@ -37,8 +37,9 @@ SELECT CAST(row_number() OVER (ORDER BY n_orders DESC, product) AS INTEGER) AS r
 FROM ({PRODUCT_COUNTS_SQL}) QUALIFY rank <= 1
 """
 
-PURCHASE_STATISTICS_SQL = f"""
-WITH p AS ({VALID_PURCHASES_SQL}), c AS ({PRODUCT_COUNTS_SQL})
+# The statistics over any purchases relation ``p(customer, product, amount)``.
+STATISTICS_OVER_PURCHASES_SQL = """
+c AS (SELECT product, count(*) AS n_orders FROM p GROUP BY product)
 SELECT (SELECT count(*) FROM p) AS n_orders,
        (SELECT count(DISTINCT customer) FROM p) AS n_customers,
        CAST(coalesce((SELECT sum(amount) FROM p), 0) AS DECIMAL(28,2)) AS revenue,
@@ -46,6 +47,15 @@ SELECT (SELECT count(*) FROM p) AS n_orders,
        (SELECT n_orders FROM c ORDER BY n_orders DESC, product LIMIT 1) AS top_count
 """
 
+PURCHASE_STATISTICS_SQL = f"WITH p AS ({VALID_PURCHASES_SQL}), {STATISTICS_OVER_PURCHASES_SQL}"
+
+STAR_PURCHASE_STATISTICS_SQL = f"""
+WITH p AS (
+  SELECT CAST(o_custkey AS VARCHAR) AS customer, p_name AS product,
+         CAST(l_extendedprice AS DECIMAL(18,2)) AS amount
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey
+), {STATISTICS_OVER_PURCHASES_SQL}"""
+
 
 def purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid typed purchases, as a lazy plan."""
