@@ -2,7 +2,7 @@
 
 Spark's ``rlike`` searches rather than matches, and ``$`` also matches before
 a final line break, so every pattern here is anchored with ``\\A`` and ``\\z``.
-``trim`` removes spaces only; ``strip_ws`` also removes tabs, CR and LF.
+Spark's one-argument ``trim`` removes spaces only; ``strip_ws`` also removes tabs, CR, LF, FF and VT.
 """
 
 from __future__ import annotations
@@ -22,9 +22,17 @@ NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
+# The white space that ``strip_ws`` removes: space, tab, LF, CR, FF and VT.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space (space, tab, CR, LF, FF, VT)."""
-    return F.regexp_replace(_col(col), r"\A\s+|\s+\z", "")
+    """Remove leading and trailing white space (space, tab, CR, LF, FF, VT).
+
+    A plain character trim, not a regular expression, since it runs on
+    every raw line.
+    """
+    return F.trim(_col(col), F.lit(WHITESPACE))
 
 
 def split_literal(col: Column | str, sep: str) -> Column:

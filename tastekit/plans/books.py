@@ -114,8 +114,7 @@ def clean_book_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Usable ratings, written with a quarantine of unusable rows; returns the clean table."""
     parsed = clean_ratings(read_table(spark, data_dir, "book_ratings"))
     out = output_dir(spark, out_dir, "book-ratings")
-    write_table(parsed.rejected, out, "quarantine")
-    return write_table(parsed.valid, out, "ratings")
+    return parsed.write(f"{out}/ratings").valid
 
 
 def book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,7 @@ def labeled_examples(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Usable examples with their role; unusable ones written to a quarantine with a reason."""
     parsed = validate_examples(read_table(spark, data_dir, "examples"))
     out = output_dir(spark, out_dir, "examples")
-    write_table(parsed.rejected, out, "quarantine")
-    return write_table(parsed.valid, out, "examples")
+    return parsed.write(f"{out}/examples").valid
 
 
 def usable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,8 +81,7 @@ def load_movie_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Parse the feed; write typed ratings and quarantined lines; return the ratings table."""
     parsed = parse_movie_lines(movie_lines(spark, data_dir))
     out = output_dir(spark, out_dir, "movie-load")
-    write_table(parsed.rejected, out, "quarantine")
-    return write_table(parsed.valid, out, "ratings")
+    return parsed.write(f"{out}/ratings").valid
 
 
 def movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

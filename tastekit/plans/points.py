@@ -72,8 +72,7 @@ def load_points(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write valid points and the quarantined lines; return the points table."""
     parsed = parse_point_lines(read_table(spark, data_dir, "point_lines"))
     out = output_dir(spark, out_dir, "points")
-    write_table(parsed.rejected, out, "quarantine")
-    return write_table(parsed.valid, out, "points")
+    return parsed.write(f"{out}/points").valid
 
 
 def point_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

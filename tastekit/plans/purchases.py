@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastekit.operators import purchases as ops
-from tastekit.runtime import output_dir, read_table, write_table
+from tastekit.runtime import output_dir, read_table
 from tastekit.sources.purchases import parse_purchase_lines
 
 
@@ -66,8 +66,7 @@ def load_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write typed purchases and the quarantined lines; return the purchases table."""
     parsed = parse_purchase_lines(read_table(spark, data_dir, "purchase_lines"))
     out = output_dir(spark, out_dir, "purchases")
-    write_table(parsed.rejected, out, "quarantine")
-    return write_table(parsed.valid, out, "purchases")
+    return parsed.write(f"{out}/purchases").valid
 
 
 def purchase_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def spark_rows(df: DataFrame):
 
 def _norm(v):
     if isinstance(v, float):
-        return ("f", None) if math.isnan(v) else ("f", float(f"{v:.12g}"))
+        return ("f", None) if math.isnan(v) else ("f", v)
     if isinstance(v, Decimal):
         return ("d", v.normalize())
     if isinstance(v, (list, tuple)):
@@ -48,7 +48,19 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    # doubles sort by 9 significant digits, so sums added in another order sort alike
+    return tuple((x is None, f"{x[1]:.9g}" if isinstance(x, tuple) and x[0] == "f" and x[1] is not None
+                  else str(x)) for x in row)
+
+
+def _close(g, w) -> bool:
+    if isinstance(g, tuple) and isinstance(w, tuple) and len(g) == len(w):
+        if g and g[0] == "f" and w[0] == "f" and len(g) == 2:
+            if g[1] is None or w[1] is None:
+                return g[1] is w[1]
+            return math.isclose(g[1], w[1], rel_tol=1e-9, abs_tol=1e-12)
+        return all(_close(a, b) for a, b in zip(g, w))
+    return g == w
 
 
 def assert_same(df: DataFrame, data_dir: str, sql: str) -> int:
@@ -58,5 +70,5 @@ def assert_same(df: DataFrame, data_dir: str, sql: str) -> int:
     want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
     return len(got)
