@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.operators import metrics, ratings, recommend
-from tastekit.runtime import output_dir, read_table, write_table
+from tastekit.runtime import materialize, output_dir, read_table, write_table
 from tastekit.sources.movies import merge_latest_ratings, movie_load_audit, parse_movie_lines
 
 
@@ -128,7 +128,10 @@ def random_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    split = ratings.holdout_split(movie_ratings(spark, data_dir))
+    # The typed, split ratings are written once under the shared checkpoint
+    # folder: the fit, the counts and the scoring then read compact Parquet
+    # instead of re-parsing the raw feed, and the lineage is cut before the fit.
+    split = materialize(ratings.holdout_split(movie_ratings(spark, data_dir)), "movie-split")
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
