@@ -84,6 +84,22 @@ def summary_from_parts(per_product: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
+def customer_summary(purchases: DataFrame) -> DataFrame:
+    """Per customer: ``(customer, n_orders, n_products, revenue)``.
+
+    ``n_orders`` counts rows, ``n_products`` distinct product strings and
+    ``revenue`` is the exact decimal sum, refunds included. The distinct
+    count is planned as an aggregate on (customer, product) first, so even a
+    customer with a third of all rows is spread over many tasks before the
+    per-customer step, which then sees one row per product.
+    """
+    return purchases.groupBy("customer").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_orders"),
+        F.count_distinct("product").cast("bigint").alias("n_products"),
+        F.sum("amount").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
 def star_purchases(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
     """Purchases from order tables: one per line item with a matching order and part.
 

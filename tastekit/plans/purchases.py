@@ -37,6 +37,12 @@ SELECT CAST(row_number() OVER (ORDER BY n_orders DESC, product) AS INTEGER) AS r
 FROM ({PRODUCT_COUNTS_SQL}) QUALIFY rank <= 1
 """
 
+CUSTOMER_STATISTICS_SQL = f"""
+SELECT customer, count(*) AS n_orders, count(DISTINCT product) AS n_products,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+FROM ({VALID_PURCHASES_SQL}) GROUP BY customer
+"""
+
 # The statistics over any purchases relation ``p(customer, product, amount)``.
 STATISTICS_OVER_PURCHASES_SQL = """
 c AS (SELECT product, count(*) AS n_orders FROM p GROUP BY product)
@@ -96,3 +102,8 @@ def purchase_statistics_star(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "part"),
     )
     return ops.purchase_summary(rows)
+
+
+def customer_purchase_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: purchases, distinct products bought and exact revenue."""
+    return ops.customer_summary(purchase_rows(spark, data_dir))
