@@ -18,6 +18,7 @@ from tastekit.operators.ids import dense_ids
 from tastekit.operators.metrics import improvement_pct, rmse_column, titled_top
 from tastekit.operators.survey import personal_ratings as personal_from_answers
 from tastekit.operators.survey import stand_in_scores, unrated_candidates
+from tastekit.plans.survey import PERSONAL_RATINGS_SQL
 from tastekit.runtime import materialize, output_dir, read_table, write_table
 from tastekit.sources.books import clean_book_ratings as clean_ratings
 from tastekit.sources.books import parse_catalog_lines, parse_shortlist
@@ -100,6 +101,38 @@ SELECT user_id, isbn, rating, ts, bucket,
 FROM b
 """
 
+SPLIT_SIZES_SQL = f"""
+WITH b AS ({RATING_BUCKETS_SQL}),
+p AS (SELECT * FROM ({PERSONAL_RATINGS_SQL}) WHERE user_id = 0),
+s AS (SELECT * FROM (VALUES ('train'), ('validation'), ('test')) AS t(split))
+SELECT s.split, (SELECT count(*) FROM b WHERE b.split = s.split)
+       + CASE WHEN s.split = 'train' THEN (SELECT count(*) FROM p) ELSE 0 END AS n_rows
+FROM s
+"""
+
+COLD_START_COVERAGE_SQL = f"""
+WITH b AS ({RATING_BUCKETS_SQL}),
+u AS (SELECT DISTINCT user_id FROM b WHERE split = 'train'),
+k AS (SELECT DISTINCT isbn FROM b WHERE split = 'train'),
+h AS (
+  SELECT b.split, b.user_id IN (SELECT user_id FROM u) AS known_user,
+         b.isbn IN (SELECT isbn FROM k) AS known_book
+  FROM b WHERE b.split IN ('validation', 'test')
+),
+s AS (SELECT * FROM (VALUES ('validation'), ('test')) AS t(split))
+SELECT s.split,
+       count(h.split) AS n_rows,
+       count(h.split) FILTER (WHERE NOT h.known_user) AS n_unknown_user,
+       count(h.split) FILTER (WHERE NOT h.known_book) AS n_unknown_book,
+       count(h.split) FILTER (WHERE h.known_user AND h.known_book) AS n_scorable
+FROM s LEFT JOIN h ON s.split = h.split GROUP BY s.split
+"""
+
+UNRATED_CANDIDATES_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS user_id, isbn FROM ({BOOK_CATALOG_SQL})
+WHERE isbn NOT IN (SELECT isbn FROM ({PERSONAL_RATINGS_SQL}) WHERE user_id = 0)
+"""
+
 MEAN_BASELINE_SQL = f"""
 WITH b AS ({RATING_BUCKETS_SQL}),
 h AS (SELECT count(*) AS n_history, avg(rating) AS mean_rating FROM b WHERE split <> 'test')

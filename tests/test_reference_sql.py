@@ -31,6 +31,9 @@ CASES = [
     ("ratings_without_catalog", books.ratings_without_catalog_job, books.RATINGS_WITHOUT_CATALOG_SQL),
     ("rating_buckets", books.rating_buckets, books.RATING_BUCKETS_SQL),
     ("mean_baseline", books.mean_baseline, books.MEAN_BASELINE_SQL),
+    ("split_sizes", books.split_sizes, books.SPLIT_SIZES_SQL),
+    ("cold_start_coverage", books.cold_start_coverage, books.COLD_START_COVERAGE_SQL),
+    ("unrated_candidates", books.unrated_candidates_job, books.UNRATED_CANDIDATES_SQL),
     ("load_points", points.load_points, points.POINTS_SQL),
     ("point_vectors", points.point_vectors, points.POINT_VECTORS_SQL),
     ("assign_clusters", points.assign_clusters, points.ASSIGNED_POINTS_SQL),
