@@ -184,3 +184,32 @@ def pick_ids(ratings: DataFrame, n: int = 3) -> DataFrame:
         return top.select(F.lit(kind).alias("kind"), F.row_number().over(w).cast("int").alias("rank"), "id")
 
     return smallest("user_id", "user").unionByName(smallest("item_id", "item"))
+
+
+def score_histogram(ratings: DataFrame, user: str = "user_id", rating: str = "rating") -> DataFrame:
+    """Per user and rounded score: how many ratings, and how the user spreads over scores.
+
+    Returns ``user_id, score, n_ratings, user_ratings, user_scores, share,
+    one_score_user``. ``score`` is the rating rounded half away from zero to a
+    whole number (kept as a double, so no value overflows). ``one_score_user``
+    marks users with two or more ratings that all round to the same score.
+
+    The first aggregate combines map-side, so each task ships at most one row
+    per (user, score) whatever the size of a user; the per-user totals then
+    work on those few rows.
+    """
+    counts = ratings.where(F.col(rating).isNotNull()).groupBy(
+        F.col(user).alias("user_id"), F.round(rating, 0).alias("score")
+    ).agg(F.count(F.lit(1)).alias("n_ratings"))
+    per_user = Window.partitionBy("user_id")
+    total = F.sum("n_ratings").over(per_user)
+    distinct_scores = F.count(F.lit(1)).over(per_user)
+    return counts.select(
+        "user_id", "score", "n_ratings",
+        total.alias("user_ratings"),
+        distinct_scores.alias("user_scores"),
+    ).select(
+        "*",
+        (F.col("n_ratings") / F.col("user_ratings")).alias("share"),
+        ((F.col("user_scores") == 1) & (F.col("user_ratings") >= 2)).alias("one_score_user"),
+    )

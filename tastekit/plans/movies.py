@@ -66,6 +66,20 @@ SELECT 'item' AS kind, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank,
 FROM (SELECT DISTINCT item_id AS id FROM r) QUALIFY rank <= 3
 """
 
+SCORE_HISTOGRAM_SQL = f"""
+WITH h AS (
+  SELECT user_id, round(rating) AS score, count(*) AS n_ratings
+  FROM ({CURRENT_MOVIE_RATINGS_SQL}) GROUP BY user_id, round(rating)
+)
+SELECT user_id, score, n_ratings,
+       sum(n_ratings) OVER (PARTITION BY user_id) AS user_ratings,
+       count(*) OVER (PARTITION BY user_id) AS user_scores,
+       n_ratings / sum(n_ratings) OVER (PARTITION BY user_id) AS share,
+       count(*) OVER (PARTITION BY user_id) = 1 AND sum(n_ratings) OVER (PARTITION BY user_id) >= 2
+         AS one_score_user
+FROM h
+"""
+
 # Explicit ALS settings of the movie job: rank, iterations, regularisation, seed.
 MOVIE_RANK = 10
 MOVIE_ITERS = 5
@@ -111,6 +125,19 @@ def merge_movie_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(merge_latest_ratings(parsed.valid), out, "current_ratings")
 
 
+def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each user spreads current ratings over whole-number scores.
+
+    Counts the current ratings (newest per user and movie, so repeated or
+    superseded feed lines do not count twice) per user and rounded score,
+    with each user's total, number of scores used and the share of each
+    score. ``one_score_user`` flags users who give every movie the same
+    score, whose ratings carry little signal for the factorisation model.
+    """
+    current = merge_latest_ratings(movie_ratings(spark, data_dir))
+    return ratings.score_histogram(current)
+
+
 def pick_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three smallest user ids and the three smallest movie ids."""
     return ratings.pick_ids(movie_ratings(spark, data_dir), 3)

@@ -99,6 +99,24 @@ def _answers(spark, rows):
         rows, "answer_id bigint, user_id bigint, isbn string, answer string, answered_at timestamp")
 
 
+def test_score_histogram_against_brute_force(spark):
+    # half scores round away from zero; one user rates a single movie, one always gives 4
+    rows = [(1, 4.0), (1, 4.4), (1, 3.5), (2, 2.5), (2, 2.5), (2, 1.0), (3, 5.0), (4, 4.0), (4, 4.0)]
+    got = {
+        (r.user_id, r.score): (r.n_ratings, r.user_ratings, r.user_scores, r.share, r.one_score_user)
+        for r in ratings.score_histogram(spark.createDataFrame(rows, "user_id bigint, rating double")).collect()
+    }
+    want = {}
+    for user in {u for u, _ in rows}:
+        scores = [float(Decimal(str(v)).quantize(Decimal("1"), "ROUND_HALF_UP")) for u, v in rows if u == user]
+        for score in set(scores):
+            n = scores.count(score)
+            want[(user, score)] = (n, len(scores), len(set(scores)), n / len(scores),
+                                   len(set(scores)) == 1 and len(scores) >= 2)
+    assert got == want
+    assert got[(4, 4.0)][4] and not got[(3, 5.0)][4] and got[(1, 4.0)][0] == 3
+
+
 def test_answer_rule(spark):
     t = datetime(2024, 1, 1, tzinfo=timezone.utc)
     answers = ["07", "0", "00", " 7", "7\n", "11", "-1", "7.5", "７", None, "", "10",

@@ -18,6 +18,7 @@ CASES = [
     ("invalid_movie_rating_lines", movies.invalid_movie_rating_lines, movies.INVALID_MOVIE_LINES_SQL),
     ("movie_load_audit", movies.movie_load_audit_job, movies.MOVIE_LOAD_AUDIT_SQL),
     ("merge_movie_ratings", movies.merge_movie_ratings, movies.CURRENT_MOVIE_RATINGS_SQL),
+    ("movie_rating_histogram", movies.movie_rating_histogram, movies.SCORE_HISTOGRAM_SQL),
     ("pick_ids", movies.pick_ids, movies.SMALLEST_IDS_SQL),
     ("validate_answers", survey.validate_answers, survey.VALIDATED_ANSWERS_SQL),
     ("answer_counts", survey.answer_counts, survey.ANSWER_COUNTS_SQL),
