@@ -27,6 +27,8 @@ COMMON_SHARE = 10_000
 COMMON_SHINGLES = 1_000_000
 COMPARE_COST = 8
 LONGEST_EXTENSION = 12
+ID_BITS = 1 << 26
+PLACE = ("doc", "n", "share", "near", "place")
 
 _CLASS_BITS = np.uint64(58)
 
@@ -84,21 +86,24 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
-def prefix_length(costs: np.ndarray, required: int) -> tuple[int, int]:
-    """Length of the prefix to join and how many of its shingles a partner must share.
+def prefix_length(costs: np.ndarray, required: int) -> int:
+    """How many shingles of its prefix a document should share with a partner before they are compared.
 
     ``costs`` has the estimated number of partners that each shingle brings,
-    in global order; ``required`` is the smallest overlap that any similar set
-    must have. A prefix of ``n - required + k`` shingles goes with k shared ones.
+    in global order; ``required`` is the smallest overlap with a partner of at
+    least the same size. A prefix of ``n - required + k`` goes with k shared ones.
     """
     k = np.arange(1, min(required, LONGEST_EXTENSION) + 1)
     met = np.cumsum(costs)[len(costs) - required + k - 1]
-    best = int(np.argmin(met + COMPARE_COST * met / k))
-    return len(costs) - required + int(k[best]), int(k[best])
+    return int(k[np.argmin(met + COMPARE_COST * met / k)])
 
 
 def shingle_prefixes(docs: DataFrame, common: dict[str, np.ndarray], size: int, percent: int) -> DataFrame:
-    """Per document with words: the first shingles in global order and the number that a partner must share."""
+    """Per document with words: the first shingles in global order and how many a partner must share.
+
+    Partners that are not smaller overlap more, so for them only the first
+    ``near`` shingles of the prefix count.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def cut(batches):
@@ -114,23 +119,43 @@ def shingle_prefixes(docs: DataFrame, common: dict[str, np.ndarray], size: int,
                 ordered = np.unique((level << _CLASS_BITS) | (found >> (np.uint64(64) - _CLASS_BITS)))
                 n = len(ordered)
                 cost = np.exp2((ordered >> _CLASS_BITS).astype(np.float64))
-                length, share = prefix_length(cost, -(-percent * n // 100))
-                rows.append((doc_ids[row], n, share, ordered[:length].view(np.int64)))
+                with_larger = -(-2 * percent * n // (100 + percent))
+                share = prefix_length(cost, with_larger)
+                prefix = ordered[: n + (-percent * n // 100) + share]
+                rows.append((doc_ids[row], n, share, n - with_larger + share, prefix.view(np.int64)))
             if rows:
-                ids, n, share, prefix = zip(*rows)
-                yield pa.record_batch(
-                    [pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(share, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))],
-                    names=["doc", "n", "share", "prefix"],
-                )
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+                yield pa.record_batch(columns, names=["doc", "n", "share", "near", "prefix"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc long, n long, share int, prefix array<long>")
+    schema = "doc long, n long, share int, near int, prefix array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def compare_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep the candidate pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    """Keep the candidate pairs ``(a, b)`` whose full shingle sets are similar enough.
+
+    The texts stay where they are: a bitmap of fixed size over hashed ids tells
+    the scan which documents occur in pairs, and only their sets are written.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).select((slot + 1).alias("slot"))
+    parts = ids.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    )
+    bitmap = np.zeros(ID_BITS // 8, dtype=np.uint8)
+    for part in parts.collect():  # at most ID_BITS / 8 bytes in all
+        bits = np.frombuffer(part["bits"], dtype=np.uint8)
+        bitmap[(part["part"] - 1) * len(bits) :][: len(bits)] = bits
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def full_sets(batches):
-        for batch in slices(batches):
+        def paired():
+            for batch in batches:
+                slots = batch.column("slot").to_numpy()
+                yield batch.filter(pa.array((shared.value[slots >> 3] >> (slots & 7)) & 1 == 1))
+
+        for batch in slices(paired()):
             found = [(batch.column("doc_id")[row].as_py(), np.unique(h).tobytes()) for row, h in _sets(batch, size)]
             if found:
                 ids, sets = zip(*found)
@@ -145,8 +170,7 @@ def compare_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").withColumn("slot", slot)
     sets = materialize(texts.mapInArrow(full_sets, "doc long, members binary"), "sets")
     return (
         pairs.select("a", "b")
@@ -156,8 +180,26 @@ def compare_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
     )
 
 
-def _similar_size(percent: int):
-    return F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs to compare, from rows ``doc_a, doc_b`` with the places of one shared shingle in both prefixes.
+
+    Behind the last shared place, the sets can share no more than what is left
+    of the smaller rest.
+    """
+    possible = f"""
+        100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
+        and (n_a > n_b or place_a < near_a) and (n_b > n_a or place_b < near_b)
+    """
+    most = "count(*) + min(least(n_a - place_a, n_b - place_b)) - 1"
+    return (
+        shared.where(possible)
+        .groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
+        .agg(
+            F.expr("count(*) >= least(first(share_a), first(share_b))").alias("enough"),
+            F.expr(f"{100 + percent} * ({most}) >= {percent} * first(n_a + n_b)").alias("reachable"),
+        )
+        .where("enough and reachable")
+    )
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -194,25 +236,19 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     common = {"shingles": values[order], "counts": np.minimum(levels, 63)}
 
     prefixes = shingle_prefixes(docs, common, size, percent).join(classes.select("doc").distinct(), "doc", "left_semi")
-    postings = prefixes.select("doc", "n", "share", F.explode("prefix").alias("token"))
+    postings = prefixes.select("doc", "n", "share", "near", F.posexplode("prefix").alias("place", "token"))
     leaders = (
         postings.groupBy("token")
-        .agg(F.min(F.struct("doc", "n", "share")).alias("leader"), F.max("doc").alias("last"))
+        .agg(F.min(F.struct(*PLACE)).alias("leader"), F.max("doc").alias("last"))
         .where("last > leader.doc")
         .select("token", "leader")
     )
     met = materialize(postings.join(leaders, "token"), "shared-shingles")
 
-    enough = F.expr("count(*) >= least(first(share_a), first(share_b))")
-    to_leader = (
-        met.where("doc > leader.doc")
-        .selectExpr("leader.doc as a", "doc as b", "leader.n as n_a", "n as n_b", "leader.share as share_a", "share as share_b")
-        .where(_similar_size(percent))
-        .groupBy("a", "b")
-        .agg(enough.alias("enough"))
-        .where("enough")
+    to_leader = met.where("doc > leader.doc").select(
+        *[F.col("leader")[c].alias(f"{c}_a") for c in PLACE], *[F.col(c).alias(f"{c}_b") for c in PLACE]
     )
-    first_links = materialize(compare_pairs(materialize(to_leader, "leader-pairs"), docs, size, percent), "leader-links")
+    first_links = materialize(compare_pairs(materialize(_candidates(to_leader, percent), "leader-pairs"), docs, size, percent), "leader-links")
     groups = smallest_reachable(first_links)
 
     of_doc, of_leader = groups.toDF("doc", "own"), groups.toDF("lead", "main")
@@ -220,21 +256,13 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
         met.withColumn("lead", F.col("leader.doc"))
         .join(of_doc, "doc", "left")
         .join(of_leader, "lead", "left")
-        .select("token", "doc", "n", "share", F.coalesce("own", "doc").alias("own"), F.coalesce("main", "lead").alias("main")),
+        .select("token", *PLACE, F.coalesce("own", "doc").alias("own"), F.coalesce("main", "lead").alias("main")),
         "placed-shingles",
     )
-    outside = placed.where("own <> main").select("token", *[F.col(c).alias(f"{c}_a") for c in ("doc", "n", "share", "own")])
-    others = placed.select("token", "main", *[F.col(c).alias(f"{c}_b") for c in ("doc", "n", "share", "own")])
-    across = (
-        outside.join(others, "token")
-        .where("own_a <> own_b and (own_b = main or doc_a < doc_b)")
-        .where(_similar_size(percent))
-        .withColumns({"a": F.least("doc_a", "doc_b"), "b": F.greatest("doc_a", "doc_b")})
-        .groupBy("a", "b")
-        .agg(enough.alias("enough"))
-        .where("enough")
-    )
-    more_links = compare_pairs(materialize(across, "other-pairs"), docs, size, percent)
+    outside = placed.where("own <> main").select("token", *[F.col(c).alias(f"{c}_a") for c in (*PLACE, "own")])
+    others = placed.select("token", "main", *[F.col(c).alias(f"{c}_b") for c in (*PLACE, "own")])
+    across = outside.join(others, "token").where("own_a <> own_b and (own_b = main or doc_a < doc_b)")
+    more_links = compare_pairs(materialize(_candidates(across, percent), "other-pairs"), docs, size, percent)
     groups = smallest_reachable(first_links.union(more_links))
 
     named = materialize(
