@@ -56,7 +56,11 @@ def _folded(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     keep[1:] = ~(space[1:] & space[:-1])
     keep[bounds[:-1][bounds[:-1] < len(data)]] = True
     old = np.flatnonzero(keep)
-    return _FOLD[data[old]], old, np.searchsorted(old, bounds)
+    folded = _FOLD[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1  # capital letters of Western Europe: two bytes, the second 32 lower
+    capital = (data[accented] >= 0x80) & (data[accented] <= 0x9E) & (data[accented] != 0x97)
+    folded[accented[capital]] += 32
+    return folded[old], old, np.searchsorted(old, bounds)
 
 
 def _grams(text: np.ndarray) -> np.ndarray:
