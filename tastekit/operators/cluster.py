@@ -23,7 +23,7 @@ def fit_kmeans(points: DataFrame, k: int = 2, max_iter: int = 10, seed: int = 42
 
 
 def _centres_literal(centres: list[list[float]]) -> Column:
-    return F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+    return F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres]).cast("array<array<double>>")
 
 
 def nearest_centre(features: Column | str, centres: list[list[float]]) -> Column:

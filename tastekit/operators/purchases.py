@@ -7,6 +7,8 @@ purchases costs one row per map task, not one row per purchase.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,16 +34,22 @@ def purchase_summary(purchases: DataFrame, approx_customers: bool = False, rsd:
 
     Revenue is the exact decimal sum (0 for no rows). The top product has the
     most rows, ties to the smallest string. With ``approx_customers`` the
-    distinct customer count is a HyperLogLog++ estimate with relative standard
+    distinct customer count is a HyperLogLog estimate, from one sketch per product, with relative standard
     deviation ``rsd``; the default 1% keeps it well inside a 5% error bound
     while avoiding the shuffle of every distinct customer key.
     """
     if approx_customers:
+        size = F.lit(math.ceil(2 * math.log2(1.04 / rsd)))  # log2 of the registers that give this deviation
         per_product = purchases.groupBy("product").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue")
+            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"), F.hll_sketch_agg("customer", size).alias("seen")
         )
-        customers = purchases.agg(F.approx_count_distinct("customer", rsd).alias("c"))
-        return summary_from_parts(per_product, customers)
+        top = F.min(F.struct((-F.col("n")).alias("neg_n"), "product")).alias("_top")
+        return per_product.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_orders"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("seen")), F.lit(0)).cast("bigint").alias("n_customers"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"), top,
+        ).select("n_orders", "n_customers", "revenue", F.col("_top.product").alias("top_product"),
+                 (-F.col("_top.neg_n")).cast("bigint").alias("top_count"))
     # One aggregation over two grouping sets: per product (rows, revenue) and
     # per customer (presence). The input is computed once and shuffled once;
     # partial aggregation runs map-side for both sets.

@@ -7,10 +7,13 @@ in the same split on any cluster and on every rerun.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekit.functions import md5_u32, ten_way_bucket
+from tastekit.runtime import materialize
 
 SPLITS = ("train", "validation", "test")
 
@@ -95,13 +98,14 @@ def cold_start_coverage(bucketed: DataFrame, train: DataFrame | None = None) ->
     """Per held-out split: rows, rows with an unseen user, an unseen book, and scorable rows.
 
     The known users and books are the distinct keys of ``train`` (default:
-    the 'train' rows of ``bucketed``). Each key set is deduplicated before it
-    is joined, so a heavy user is one row on the build side.
+    the 'train' rows of ``bucketed``). Each key set is written before it is
+    joined: both sides of the join then come straight from a shuffle, and
+    Spark can split the rows of a very active user.
     """
     if train is None:
         train = bucketed.where(F.col("split") == "train")
-    users = train.select("user_id").distinct().withColumn("_known_user", F.lit(True))
-    books = train.select("isbn").distinct().withColumn("_known_book", F.lit(True))
+    users = materialize(train.select("user_id").distinct(), "known-users").withColumn("_known_user", F.lit(True))
+    books = materialize(train.select("isbn").distinct(), "known-books").withColumn("_known_book", F.lit(True))
     held = bucketed.where(F.col("split").isin("validation", "test")).select("split", "user_id", "isbn")
     flagged = held.join(users, "user_id", "left").join(books, "isbn", "left")
     known_user = F.col("_known_user").isNotNull()
@@ -149,7 +153,7 @@ def holdout_split(ratings: DataFrame, train_fraction: float = 0.8, seed: int = 4
     All rows of one key fall on the same side, and the split does not depend
     on partitioning or order.
     """
-    cut = int(train_fraction * 2**32)
+    cut = math.ceil(train_fraction * 2**32)
     draw = md5_u32(*keys, seed=seed)
     return ratings.withColumn("split", F.when(draw < F.lit(cut), F.lit("train")).otherwise(F.lit("test")))
 

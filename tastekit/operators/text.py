@@ -44,23 +44,19 @@ def _hasher(num_features: int) -> HashingTF:
 def hashed_term_counts(messages: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Sparse raw term counts per message: ``size``, ``indices`` (ascending) and ``values``.
 
-    The vector is built by ``HashingTF``; its non-zero entries are read back
-    as arrays with JVM array functions.
+    The vector is built by ``HashingTF``, whose sparse form already holds the
+    indices and values.
     """
     tokens = _tokenizer().transform(messages)
     hashed = _hasher(num_features).transform(tokens)
-    dense = vector_to_array("features")
+    vector = F.unwrap_udt("features")
     return hashed.select(
         "doc_id",
         F.lit(num_features).cast("int").alias("size"),
         F.size("tokens").cast("int").alias("n_tokens"),
         F.size(F.array_distinct("tokens")).cast("int").alias("n_distinct"),
-        dense.alias("_d"),
-    ).select(
-        "doc_id", "size", "n_tokens", "n_distinct",
-        F.filter(F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: F.element_at("_d", i + 1) != 0)
-        .cast("array<int>").alias("indices"),
-        F.filter("_d", lambda x: x != 0).alias("values"),
+        vector["indices"].alias("indices"),
+        vector["values"].alias("values"),
     )
 
 

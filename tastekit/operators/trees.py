@@ -38,15 +38,17 @@ def fit_tree(examples: DataFrame, max_depth: int = 5, max_bins: int = 32,
 
 
 def fit_forest(examples: DataFrame, num_trees: int = 3, max_depth: int = 4, max_bins: int = 32,
-               seed: int = 42, partitions: int = 8) -> RandomForestClassificationModel:
+               seed: int = 42) -> RandomForestClassificationModel:
     """Fit a Gini random forest with automatic feature subsets and a fixed seed.
 
     The bootstrap samples depend on how rows are partitioned, so the training
-    rows are first range-partitioned on ``example_id`` into ``partitions``
-    parts: the same input then gives the same forest on any cluster.
+    rows are first dealt by a hash of ``example_id`` into as many parts as the
+    session has shuffle partitions, and sorted. The same input and setting
+    then always give the same forest.
     """
+    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     train = _vectors(
-        examples.where(F.col("label").isNotNull()).repartitionByRange(partitions, "example_id")
+        examples.where(F.col("label").isNotNull()).repartition(partitions, "example_id")
         .sortWithinPartitions("example_id")
     )
     return RandomForestClassifier(

@@ -283,8 +283,8 @@ def tuned_book_model(spark: SparkSession, data_dir: str, personal: DataFrame | N
     corpus = bucketed_ratings(spark, data_dir)
     if personal is None:
         personal = personal_of(spark, data_dir, user_id)
-    personal = personal.where(F.col("user_id") == F.lit(user_id))
-    if personal.where(F.col("rating") > 0).isEmpty():
+    personal = personal.where((F.col("user_id") == F.lit(user_id)) & (F.col("rating") > 0))
+    if personal.isEmpty():
         raise ValueError(f"user {user_id} has no positive personal rating")
     ids = dense_ids(corpus.select("isbn").unionByName(personal.select("isbn")), "isbn", "item_id")
     keyed = corpus.join(ids, "isbn").select("user_id", "isbn", "item_id", "rating", "split")
@@ -376,10 +376,7 @@ def book_recommendations_for_all_users(spark: SparkSession, data_dir: str,
     """Ten titled books for every reader in train from the tuned model; writes the table."""
     bm = tuned_book_model(spark, data_dir)
     recs = recommend.recommend_items(bm.grid.best_model, 10)
-    titled = (
-        recs.join(bm.ids, "item_id")
-        .join(catalog(spark, data_dir), "isbn", "left")
-        .select("user_id", "rank", "isbn", "title", "prediction")
-    )
+    titles = materialize(bm.ids.join(catalog(spark, data_dir), "isbn", "left").select("item_id", "isbn", "title"), "book-titles")
+    titled = recs.join(titles, "item_id").select("user_id", "rank", "isbn", "title", "prediction")
     out = output_dir(spark, out_dir, "book-recs")
     return write_table(titled, out, "recommendations")

@@ -49,9 +49,9 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.tree_nodes(spark, fitted_tree(spark, data_dir))
 
 
-def predict_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tree predictions for the usable examples that have no label."""
-    examples = usable(spark, data_dir)
+def predict_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tree predictions for the usable examples that have no label; unusable ones go to a quarantine."""
+    examples = labeled_examples(spark, data_dir, out_dir)
     model = trees.fit_tree(examples)
     return trees.predict(model, _to_score(examples)).select("example_id", "prediction")
 

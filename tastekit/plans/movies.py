@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.operators import metrics, ratings, recommend
-from tastekit.runtime import materialize, output_dir, read_table, write_table
-from tastekit.sources.movies import merge_latest_ratings, movie_load_audit, parse_movie_lines
+from tastekit.runtime import materialize, output_dir, read_table, read_version, write_next_version, write_table
+from tastekit.sources.movies import LINE_SCHEMA, merge_latest_ratings, movie_load_audit, parse_movie_lines
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, each a view named as its table.
@@ -88,7 +88,7 @@ MOVIE_SEED = 42
 
 
 def movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "movie_rating_lines")
+    return read_table(spark, data_dir, "movie_rating_lines", LINE_SCHEMA)
 
 
 def load_movie_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,15 +114,22 @@ def movie_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_movie_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current ratings, one per (user, movie), newest ``ts`` winning; quarantines bad lines.
+    """Merge the feed into the current ratings in ``out_dir``: one per (user, movie), newest ``ts`` winning.
 
-    Re-running over the same lines writes the same table: the merge is a
-    maximum, so it is idempotent and order-free.
+    What earlier runs have merged or quarantined there is kept. Both tables
+    are written as a new version, which readers see once it is complete. The
+    merge is a maximum, so feeds can come in any order and more than once.
     """
     parsed = parse_movie_lines(movie_lines(spark, data_dir))
     out = output_dir(spark, out_dir, "movie-merge")
-    write_table(parsed.rejected, out, "quarantine")
-    return write_table(merge_latest_ratings(parsed.valid), out, "current_ratings")
+    bad = parsed.rejected
+    newest, earlier = read_version(spark, f"{out}/quarantine")
+    write_next_version((bad if earlier is None else earlier.unionByName(bad)).distinct(), f"{out}/quarantine", newest)
+    current = merge_latest_ratings(parsed.valid)
+    newest, earlier = read_version(spark, f"{out}/current_ratings")
+    if earlier is not None:
+        current = merge_latest_ratings(earlier.unionByName(current))
+    return write_next_version(current, f"{out}/current_ratings", newest)
 
 
 def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

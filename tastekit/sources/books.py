@@ -32,7 +32,10 @@ def clean_book_ratings(ratings: DataFrame) -> Parsed:
         .when(F.col("rating").isNull(), F.lit("rating is null"))
         .when(F.isnan("rating"), F.lit("rating is NaN")),
     )
-    return split_on_reason(flagged, RATING_COLUMNS, RATING_COLUMNS)
+    # columns here are typed already, so plain filters on them can be pushed into the scan
+    usable = F.col("isbn").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating")
+    valid = ratings.where(usable).withColumn("isbn", strip_ws("isbn")).select(*RATING_COLUMNS)
+    return split_on_reason(flagged, RATING_COLUMNS, RATING_COLUMNS)._replace(valid=valid)
 
 
 def flag_catalog_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
