@@ -22,7 +22,7 @@ GRAM = 8  # bytes, so that a gram fits a 64-bit number
 EDIT_SHARE = 0.08
 PART_BYTES = 400
 BLOCK_BYTES = 4_000_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 FILTER_BITS = 21
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.llm.components import smallest_reachable
-from tastekit.llm.words import shingles, slices, split_words
+from tastekit.llm.words import shingles, slices, small_batches, split_words
 from tastekit.runtime import materialize, read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 2_000_000
 COMMON_SHARE = 10_000
 COMMON_SHINGLES = 1_000_000
 COMPARE_COST = 8
@@ -215,6 +215,11 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     nothing. Rows that share a ``doc_id`` count as one document in the links;
     each row is returned. Other columns of ``docs`` are not read.
     """
+    with small_batches(docs.sparkSession):
+        return _similar_groups(docs, size, percent)
+
+
+def _similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     described = materialize(describe_sets(docs, size), "shingle-sets")
     own = described.where("shingle is null").select("doc_id", "n_shingles", "set_key")
     classes = materialize(

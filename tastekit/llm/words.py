@@ -8,10 +8,12 @@ column, so one call handles thousands of texts without a Python loop.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
 
@@ -54,6 +56,18 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500):
+    """Send Python workers few rows at a time in the jobs run inside; whole texts make the usual batches large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array, back to back, and where each text starts and ends in them.
 
@@ -81,6 +95,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SL
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
