@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.llm import decontamination, jaccard, packing, secrets, tokens, toxicity
+from tastekit.llm.words import small_batches
 from tastekit.runtime import materialize, read_table
 
 
@@ -17,7 +18,8 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is under one half."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    with small_batches(spark):
+        return materialize(toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns), "not-toxic")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of a benchmark item."""
     found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, materialize(found, "benchmark-passages"))
+    with small_batches(spark):
+        return _without(docs, materialize(found, "benchmark-passages"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences; one row per piece with its place."""
-    return packing.pack_pieces(materialize(packing.cut_pieces(docs, tokens.default_tokenizer()), "pieces"))
+    with small_batches(spark):
+        pieces = materialize(packing.cut_pieces(docs, tokens.default_tokenizer()), "pieces")
+    return packing.pack_pieces(pieces)
 
 
 STAGES = [
