@@ -12,7 +12,7 @@ import numpy as np
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOUBLE_SPACE = re.compile(r"\s\s")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 40
 
 _ENCODERS: dict[str, Encoder] = {}
