@@ -21,7 +21,13 @@ LABELLED_EACH = 20_000
 TREES = 40
 DEPTH = 7
 
-CANDIDATE = rf"[A-Za-z0-9+/=_.~-]{{{SHORTEST},}}"
+_CHARACTER = "[A-Za-z0-9+/_.~-]"
+# Group 1 is what stands before a run of credential characters, from the run before it; group 2 is the run. '=' belongs to
+# it as padding, also between parts that a dot joins. A run that '=' assigns something to is a name and stays in group 1.
+CANDIDATE = (
+    rf"(?s)\G(.*?)(?<!{_CHARACTER})((?=[A-Za-z0-9+/=_.~-]{{{SHORTEST}}})"
+    rf"(?:{_CHARACTER}++|=++(?=[.~]))++(?!=++[\"'`]?{_CHARACTER})=*+)"
+)
 # names that a program gives to credentials
 CREDENTIAL_WORDS = "token|secret|passw|pwd|apikey|api_key|api-key|auth|bearer|credential|private|access_key|signature"
 # names of long values that are public
@@ -44,8 +50,11 @@ FEATURES = [
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """One row per word of a text that holds a candidate, with its place among the words and its neighbours.
+    """One row per candidate of a text, with the place of its word among the words and the word's neighbours.
 
+    ``name`` is what stands before the candidate: for the first one in a word
+    the three words before and the start of its word, for later ones all from
+    the start of the candidate before, which may be the name of a value.
     Null and empty texts have none. Only ``doc_id`` and ``text`` are read.
     """
 
@@ -63,9 +72,11 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         docs.where("text is not null")
         .select("doc_id", F.split("text", r"\s+").alias("words"))
         .select("doc_id", F.inline(found))
-        .withColumn("value", F.regexp_extract("word", CANDIDATE, 0))
-        .where("value <> ''")
-        .withColumn("name", F.lower(F.concat("before", F.lit(" "), F.expr("substring_index(word, value, 1)"))))
+        .withColumns({"values": F.regexp_extract_all("word", F.lit(CANDIDATE), 2), "leads": F.regexp_extract_all("word", F.lit(CANDIDATE), 1)})
+        .withColumn("earlier", F.concat(F.array(F.concat("before", F.lit(" "))), "values"))
+        .select("doc_id", "place", "word", "before", "after", F.inline(F.arrays_zip("values", "leads", "earlier")))
+        .where("values is not null")
+        .select("doc_id", "place", "word", "before", "after", F.col("values").alias("value"), F.lower(F.concat("earlier", "leads")).alias("name"))
     )
 
 
@@ -148,9 +159,13 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
 
 
 def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
-    """Replace every secret in the texts of ``docs`` by ``mask``; all rows and columns stay."""
-    values = find_secrets(docs).where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("found_values"))
-    masked = F.aggregate(F.array_sort("found_values"), F.col("text"), lambda text, value: F.replace(text, value, F.lit(mask)))
+    """Replace every secret in the texts of ``docs`` by ``mask``; all rows and columns stay.
+
+    Longer secrets go first, as a shorter one may be a part of them.
+    """
+    value = F.struct(F.length("value").alias("length"), "value")
+    values = find_secrets(docs).where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set(value), asc=False).alias("found_values"))
+    masked = F.aggregate("found_values", F.col("text"), lambda text, found: F.replace(text, found["value"], F.lit(mask)))
     return docs.join(materialize(values, "secret-values"), "doc_id", "left").select(
         *[F.coalesce(masked, "text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
     )

@@ -127,6 +127,39 @@ def test_licences_secrets_and_toxicity_on_small_rows(spark, docs):
     assert scored.where("score between 0 and 1").count() == docs.count()
 
 
+def test_every_credential_in_a_word_is_a_candidate_with_its_name(spark):
+    # all values are made up for this test
+    a, b = hashlib.sha1(b"made up a").hexdigest(), hashlib.sha1(b"made up b").hexdigest()
+    padded = "bWFkZSB1cCBmb3IgdGVzdA=="
+    rows = [
+        (1, f'AWS_SECRET_ACCESS_KEY="{a}"'),
+        (2, f'{{"commit":"{a}","client_secret_value":"{b}","token":"{padded}"}}'),
+        (3, "api_key=0123456789abcdef0123"),
+        (4, f"see {padded}.{padded} there"),
+        (5, "no_value_here = 1"),
+    ]
+    found = secrets.find_candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    names = {(r["doc_id"], r["value"]): r["name"].strip() for r in found}
+    assert names == {
+        (1, a): 'aws_secret_access_key="',
+        (2, a): '{"commit":"',
+        (2, "client_secret_value"): f'{a}","',
+        (2, b): 'client_secret_value":"',
+        (2, padded): f'{b}","token":"',
+        (3, "0123456789abcdef0123"): "api_key=",
+        (4, f"{padded}.{padded}"): "see",
+    }
+
+
+def test_secrets_are_masked_whole_in_every_form(spark):
+    # all values are made up for this test
+    made_up = [hashlib.sha1(f"made up {i}".encode()).hexdigest() for i in range(90)]
+    forms = ['AWS_SECRET_ACCESS_KEY="{}"', '{{"id":"some-plain-words-here","token":"{}"}}', "api_key={}"]
+    rows = [(i, forms[i % 3].format(v) + " and other-plain-words-follow here") for i, v in enumerate(made_up)]
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked == {i: text.replace(made_up[i], "<secret>") for i, text in rows}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similar_groups(none).count() == 0
