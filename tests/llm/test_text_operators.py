@@ -127,6 +127,23 @@ def test_licences_secrets_and_toxicity_on_small_rows(spark, docs):
     assert scored.where("score between 0 and 1").count() == docs.count()
 
 
+def test_wrapped_licence_notices_get_their_family(spark, docs):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License."""
+    mit = """Permission is hereby granted, free of charge,
+to any person obtaining a copy
+of this software and associated
+documentation files (the "Software"), to deal"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    rows = [(900, f"w1 w2 w3\n\n{gpl}\n\nw4 w5"), (901, mit), (902, f"w7 w8\n{bsd}\nw9"), (903, "Released under the MIT License\nw1 w2 w3")]
+    more = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = licenses.find_licenses(more, licenses.fit_licenses(more)).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(900, 2, "GPL-3.0"), (901, 0, "MIT"), (902, 1, "BSD-3-Clause"), (903, 0, "MIT")]
+
+
 def test_every_credential_in_a_word_is_a_candidate_with_its_name(spark):
     # all values are made up for this test
     a, b = hashlib.sha1(b"made up a").hexdigest(), hashlib.sha1(b"made up b").hexdigest()
