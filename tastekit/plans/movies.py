@@ -12,9 +12,17 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastekit.merged_table import MergedTable
 from tastekit.operators import metrics, ratings, recommend
-from tastekit.runtime import materialize, output_dir, read_table, read_version, write_next_version, write_table
-from tastekit.sources.movies import LINE_SCHEMA, merge_latest_ratings, movie_load_audit, parse_movie_lines
+from tastekit.runtime import materialize, output_dir, read_table, write_table
+from tastekit.sources.movies import (
+    CURRENT_RATING_SCHEMA,
+    LINE_SCHEMA,
+    REJECT_SCHEMA,
+    merge_latest_ratings,
+    movie_load_audit,
+    parse_movie_lines,
+)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, each a view named as its table.
@@ -86,6 +94,9 @@ MOVIE_ITERS = 5
 MOVIE_REG = 0.01
 MOVIE_SEED = 42
 
+# Merges after which the current ratings are folded into one table.
+FOLD_AFTER = 20
+
 
 def movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movie_rating_lines", LINE_SCHEMA)
@@ -116,20 +127,21 @@ def movie_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_movie_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the current ratings in ``out_dir``: one per (user, movie), newest ``ts`` winning.
 
-    What earlier runs have merged or quarantined there is kept. Both tables
-    are written as a new version, which readers see once it is complete. The
-    merge is a maximum, so feeds can come in any order and more than once.
+    What earlier runs have merged or quarantined there is kept. A run writes
+    what its own feed gives, beside what is there already, and every
+    ``FOLD_AFTER`` runs all is folded into one table. The merge is a maximum,
+    so feeds can come in any order and more than once, and a run that failed
+    can simply be repeated.
     """
     parsed = parse_movie_lines(movie_lines(spark, data_dir))
     out = output_dir(spark, out_dir, "movie-merge")
-    bad = parsed.rejected
-    newest, earlier = read_version(spark, f"{out}/quarantine")
-    write_next_version((bad if earlier is None else earlier.unionByName(bad)).distinct(), f"{out}/quarantine", newest)
-    current = merge_latest_ratings(parsed.valid)
-    newest, earlier = read_version(spark, f"{out}/current_ratings")
-    if earlier is not None:
-        current = merge_latest_ratings(earlier.unionByName(current))
-    return write_next_version(current, f"{out}/current_ratings", newest)
+    quarantine = MergedTable(spark, f"{out}/quarantine", REJECT_SCHEMA, DataFrame.distinct)
+    current = MergedTable(spark, f"{out}/current_ratings", CURRENT_RATING_SCHEMA, merge_latest_ratings)
+    for table, rows in ((quarantine, parsed.rejected), (current, merge_latest_ratings(parsed.valid))):
+        table.write(rows)
+        if table.n_changes() >= FOLD_AFTER:
+            table.fold()
+    return current.read()
 
 
 def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

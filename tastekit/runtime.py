@@ -8,12 +8,9 @@ all executors, so a lost executor never loses a written table.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -76,26 +73,3 @@ def write_table(df: DataFrame, out_dir: str, name: str, mode: str = "overwrite")
     path = os.path.join(out_dir, name)
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def read_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    """Number and rows of the newest complete version of a table, or 0 and None before the first.
-
-    Spark moves a version's files into place only when its job has succeeded,
-    so readers never see part of one.
-    """
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return 0, None
-        raise
-    newest = max(int(n) for file in versions.inputFiles() for n in re.findall(r"/version=(\d+)/", file))
-    return newest, versions.where(F.col("version") == newest).drop("version")
-
-
-def write_next_version(df: DataFrame, path: str, newest: int) -> DataFrame:
-    """Write ``df`` as the version after ``newest`` and return the written rows; earlier versions stay."""
-    folder = os.path.join(path, f"version={newest + 1}")
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)

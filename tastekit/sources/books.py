@@ -7,10 +7,10 @@ rows, so a bad row is set aside with a reason instead of stopping the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekit.functions import field, split_literal, strip_ws
+from tastekit.functions import field, is_finite_number_text, is_integer_text, split_literal, strip_ws
 from tastekit.sources.parsed import Parsed, split_on_reason
 
 RATING_COLUMNS = ["user_id", "isbn", "rating", "ts"]
@@ -18,6 +18,9 @@ RATING_COLUMNS = ["user_id", "isbn", "rating", "ts"]
 # Nine ASCII digits followed by a check digit or X (either case).
 ISBN10_PATTERN = r"\A[0-9]{9}[0-9Xx]\z"
 
+# What may surround a rating line and its fields.
+LINE_PADDING = " \t\r"
+
 
 def clean_book_ratings(ratings: DataFrame) -> Parsed:
     """Usable ratings ``(user_id, isbn, rating, ts)`` with the isbn stripped of edge white space.
@@ -83,25 +86,29 @@ def parse_shortlist(shortlist: DataFrame, sep: str = ",") -> DataFrame:
 
 
 def parse_rating_lines(lines: DataFrame, sep: str = ";") -> Parsed:
-    """Read ``user;isbn;rating[;ts]`` lines back into ``(user_id, isbn, rating, ts)``.
+    """Typed ratings ``(file_name, user_id, isbn, rating, ts)`` from ``user;isbn;rating[;ts]`` lines.
 
-    This is the reader for text written by
-    :func:`tastekit.sources.sinks.rating_lines`; the fourth field is optional.
+    Spaces, tabs and CR around the line and around each field don't count. A
+    line is valid when it has a 64-bit integer user, an isbn, a finite rating
+    and, if there is a fourth field, an integer ``ts``. Later fields are
+    ignored. Headers, blank lines, quoted fields and lines with another
+    separator are rejected with a reason. Repeated lines stay.
     """
-    parts = split_literal(strip_ws("value"), sep)
-    p = F.col("_parts")
-    flagged = (
-        lines.withColumn("_parts", parts)
-        .withColumn("user_id", field(p, 0).try_cast("bigint"))
-        .withColumn("isbn", field(p, 1))
-        .withColumn("rating", field(p, 2).try_cast("double"))
-        .withColumn("ts", field(p, 3).try_cast("bigint"))
-        .withColumn(
-            "reason",
-            F.when(F.size(p) < 3, F.lit("fewer than three fields"))
-            .when(F.col("user_id").isNull(), F.lit("user is not an integer"))
-            .when(F.col("rating").isNull() | F.isnan("rating"), F.lit("rating is not a number"))
-            .when(field(p, 3).isNotNull() & F.col("ts").isNull(), F.lit("ts is not an integer")),
-        )
+
+    def part(i: int) -> Column:
+        return F.trim(field(F.col("_parts"), i), F.lit(LINE_PADDING))
+
+    flagged = lines.withColumn("_parts", split_literal("line", sep)).withColumn(
+        "reason",
+        F.when(F.size("_parts") < 3, F.lit("fewer than three fields"))
+        .when(~is_integer_text(part(0)), F.lit("user is not an integer"))
+        .when(part(1) == "", F.lit("isbn is empty"))
+        .when(~is_finite_number_text(part(2)), F.lit("rating is not a finite number"))
+        .when((F.size("_parts") > 3) & ~is_integer_text(part(3)), F.lit("ts is not an integer")),
     )
-    return split_on_reason(flagged, RATING_COLUMNS, ["value"])
+    ok = F.col("reason").isNull()
+    typed = flagged.withColumns({
+        "user_id": F.when(ok, part(0).cast("bigint")), "isbn": F.when(ok, part(1)),
+        "rating": F.when(ok, part(2).cast("double")), "ts": F.when(ok, part(3).cast("bigint")),
+    })
+    return split_on_reason(typed, ["file_name", *RATING_COLUMNS], ["file_name", "line"])

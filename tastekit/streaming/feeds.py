@@ -15,17 +15,26 @@ jobs' own, so a stream that has seen every row gives the batch result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tastekit.merged_table import MergedTable
 from tastekit.operators import purchases as purchase_ops
 from tastekit.operators import survey as survey_ops
 from tastekit.operators import text
 from tastekit.sources.messages import label_messages
-from tastekit.sources.movies import merge_latest_ratings, movie_load_audit, parse_movie_lines
+from tastekit.sources.movies import (
+    CURRENT_RATING_SCHEMA,
+    REJECT_SCHEMA,
+    merge_latest_ratings,
+    movie_load_audit,
+    parse_movie_lines,
+)
 from tastekit.sources.purchases import parse_purchase_lines
 from tastekit.sources.survey import validate_answers
 from tastekit.streaming.tables import BATCH_COLUMN, read_batches, write_batch
@@ -35,15 +44,6 @@ MOVIE_RATING_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
     T.StructField("rating", T.DoubleType()), T.StructField("ts", T.LongType()),
 ])
-CURRENT_RATING_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
-    T.StructField("rating", T.DoubleType()), T.StructField("ts", T.LongType()),
-    T.StructField("line_id", T.LongType()),
-])
-MOVIE_REJECT_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-])
 AUDIT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("n_lines", T.LongType()),
     T.StructField("n_valid", T.LongType()), T.StructField("n_invalid", T.LongType()),
@@ -115,34 +115,45 @@ def loaded_movie_ratings(spark: SparkSession, ratings_path: str) -> DataFrame:
 
 def quarantined_movie_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The rejected feed lines appended so far, with the reason."""
-    return read_batches(spark, quarantine_path, MOVIE_REJECT_SCHEMA).drop(BATCH_COLUMN)
+    return read_batches(spark, quarantine_path, REJECT_SCHEMA).drop(BATCH_COLUMN)
+
+
+def current_ratings_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table of current ratings at ``path``: per (user, item) the greatest ts, ties to the greatest line_id."""
+    return MergedTable(spark, path, CURRENT_RATING_SCHEMA, merge_latest_ratings)
 
 
 def start_movie_ratings_merge(lines: DataFrame, current_path: str, quarantine_path: str,
                               checkpoint: str, name: str | None = None,
-                              available_now: bool = False) -> StreamingQuery:
+                              available_now: bool = False, fold_every: int | None = 50) -> StreamingQuery:
     """Upsert each micro-batch into the current-ratings table, one rating per (user, item).
 
-    A batch writes its own winners per (user, item); reading keeps, per key,
-    the greatest (ts, line_id) over all batches. That rule does not depend on
-    arrival order, so a line arriving a year after its ``ts`` still merges
-    and never overwrites a newer rating, and no lateness bound or state
-    store is needed.
+    A batch writes its own winners per (user, item). The merge rule does not
+    depend on arrival order, so a line arriving a year after its ``ts`` still
+    merges and never overwrites a newer rating, and no lateness bound or
+    state store is needed. After every ``fold_every`` batches the table is
+    folded into one base, so reads stay fast however long the stream runs.
+    Each start writes to folders of its own, so no restart or new stream
+    touches what others have written.
     """
+    run = uuid.uuid4().hex
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = _cached(batch)
         parsed = parse_movie_lines(batch)
-        write_batch(merge_latest_ratings(parsed.valid), current_path, batch_id)
+        table = current_ratings_table(batch.sparkSession, current_path)
+        table.write(merge_latest_ratings(parsed.valid), run, batch_id)
         write_batch(parsed.rejected, quarantine_path, batch_id)
         batch.unpersist()
+        if fold_every and table.n_changes() >= fold_every:
+            table.fold()
 
     return _start(lines, handle, checkpoint, name, available_now)
 
 
 def current_movie_ratings(spark: SparkSession, current_path: str) -> DataFrame:
     """The current rating per (user_id, item_id): greatest ts, ties to greatest line_id."""
-    deltas = read_batches(spark, current_path, CURRENT_RATING_SCHEMA).drop(BATCH_COLUMN)
-    return merge_latest_ratings(deltas)
+    return current_ratings_table(spark, current_path).read()
 
 
 def start_movie_load_audit(lines: DataFrame, audit_path: str, checkpoint: str,
@@ -213,8 +224,8 @@ def current_purchase_statistics(spark: SparkSession, state_path: str) -> DataFra
 # ------------------------------------------------------------- questionnaire
 
 def start_personal_ratings_upsert(answers: DataFrame, table_path: str, checkpoint: str,
-                                  name: str | None = None,
-                                  available_now: bool = False) -> StreamingQuery:
+                                  name: str | None = None, available_now: bool = False,
+                                  fold_every: int | None = 50) -> StreamingQuery:
     """Merge arriving questionnaire answers into the personal ratings table.
 
     A batch writes, per (user_id, isbn), its latest valid answer: a rating
@@ -223,17 +234,24 @@ def start_personal_ratings_upsert(answers: DataFrame, table_path: str, checkpoin
     deletes, and older, repeated or invalid answers change nothing,
     whatever the arrival order.
     """
+    run = uuid.uuid4().hex
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = survey_ops.latest_valid_answers(validate_answers(batch))
-        write_batch(latest.select(*ANSWER_DELTA_SCHEMA.fieldNames()), table_path, batch_id)
+        table = _answers_table(batch.sparkSession, table_path)
+        table.write(survey_ops.latest_valid_answers(validate_answers(batch)), run, batch_id)
+        if fold_every and table.n_changes() >= fold_every:
+            table.fold()
 
     return _start(answers, handle, checkpoint, name, available_now)
 
 
+def _answers_table(spark: SparkSession, path: str) -> MergedTable:
+    return MergedTable(spark, path, ANSWER_DELTA_SCHEMA, survey_ops.latest_valid_answers)
+
+
 def current_personal_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     """``(user_id, isbn, rating, ts)`` where the latest valid answer is a rating."""
-    deltas = read_batches(spark, table_path, ANSWER_DELTA_SCHEMA).drop(BATCH_COLUMN)
-    return survey_ops.ratings_from_latest(survey_ops.latest_valid_answers(deltas))
+    return survey_ops.ratings_from_latest(_answers_table(spark, table_path).read())
 
 
 # ------------------------------------------------------------------ messages

@@ -6,17 +6,13 @@ it done), the replay replaces its own earlier attempt, so nothing is written
 twice. Nothing older is ever rewritten, so a batch costs the same however
 large the table has grown.
 
-Tables that are current by key (latest rating, running counts) hold per-batch
-deltas whose rows combine with an associative, commutative and idempotent
-rule (a maximum, a sum of disjoint parts). The current table is that rule
-applied when the table is read: "merge on read". :func:`compact` folds the
-deltas into one base folder when many batches have piled up.
+Running counts hold per-batch deltas that add up when the table is read. Tables
+that are current by key are a :class:`tastekit.merged_table.MergedTable`.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,16 +43,3 @@ def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) ->
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], full)
-
-
-def compact(spark: SparkSession, table_path: str, schema: T.StructType,
-            merge: Callable[[DataFrame], DataFrame], out_path: str) -> DataFrame:
-    """Fold every micro-batch of a merge-on-read table into one new table at ``out_path``.
-
-    ``merge`` is the table's own read rule (for example "latest row per key").
-    The result is written as batch 0 of a new table, so the streaming job can
-    continue appending later batches after it; the source folder is left as it is.
-    """
-    merged = merge(read_batches(spark, table_path, schema).drop(BATCH_COLUMN))
-    write_batch(merged, out_path, 0)
-    return read_batches(spark, out_path, merged.schema).drop(BATCH_COLUMN)

@@ -12,7 +12,6 @@ from tastekit.operators import survey
 from tastekit.sources.movies import merge_latest_ratings, movie_load_audit, parse_movie_lines
 from tastekit.sources.survey import validate_answers
 from tastekit.streaming import feeds
-from tastekit.streaming.tables import compact
 
 LINE_SCHEMA = "line_id bigint, file_name string, received_at timestamp, line string"
 ANSWER_SCHEMA = "answer_id bigint, user_id bigint, isbn string, answer string, answered_at timestamp"
@@ -79,9 +78,8 @@ def test_movie_feed_streams_survive_restarts_and_late_lines(spark, tmp_dir):
                feeds.current_movie_ratings(spark, f"{root}/current").collect()}
     assert current == {(1, 10): 9.0, (1, 11): 1.0, (2, 10): 5.0, (3, 12): 2.5}
 
-    folded = compact(spark, f"{root}/current", feeds.CURRENT_RATING_SCHEMA, merge_latest_ratings,
-                     f"{root}/current-compacted")
-    assert _same(folded, feeds.current_movie_ratings(spark, f"{root}/current"))
+    before = feeds.current_movie_ratings(spark, f"{root}/current").collect()
+    assert sorted(feeds.current_ratings_table(spark, f"{root}/current").fold().collect()) == sorted(before)
 
 
 def test_personal_ratings_upsert_in_any_order_with_repeats(spark, tmp_dir):
