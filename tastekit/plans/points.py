@@ -18,9 +18,9 @@ WITH p AS (SELECT line_id, string_split(line, ' ') AS f FROM point_lines)
 SELECT line_id, [TRY_CAST(f[1] AS DOUBLE), TRY_CAST(f[2] AS DOUBLE), TRY_CAST(f[3] AS DOUBLE)] AS features
 FROM p
 WHERE len(f) = 3
-  AND regexp_full_match(f[1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-  AND regexp_full_match(f[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-  AND regexp_full_match(f[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(f[1], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(f[2], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(f[3], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
   AND isfinite(TRY_CAST(f[1] AS DOUBLE)) AND isfinite(TRY_CAST(f[2] AS DOUBLE))
   AND isfinite(TRY_CAST(f[3] AS DOUBLE))
 """

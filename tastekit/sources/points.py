@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekit.functions import is_decimal_text, is_finite_number_text
+from tastekit.functions import is_finite_number_text
 from tastekit.sources.parsed import Parsed, split_on_reason
 
+# Optional sign, digits, optional fraction, optional exponent.
+COORDINATE = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 
 def parse_point_lines(lines: DataFrame, dims: int = 3, sep: str = " ") -> Parsed:
     """Valid points ``(line_id, features array<double>)`` and rejected lines.
@@ -22,7 +25,7 @@ def parse_point_lines(lines: DataFrame, dims: int = 3, sep: str = " ") -> Parsed
         .withColumn(
             "reason",
             F.when(F.size("_tokens") != dims, F.lit(f"not {dims} tokens")).when(
-                ~F.forall("_tokens", lambda t: is_decimal_text(t) & is_finite_number_text(t)), F.lit("token is not a finite number")
+                ~F.forall("_tokens", lambda t: t.rlike(COORDINATE) & is_finite_number_text(t)), F.lit("token is not a finite number")
             ),
         )
         .withColumn(

@@ -24,7 +24,7 @@ def write_rating_lines(ratings: DataFrame, path: str, mode: str = "ignore") -> D
 
     With mode 'ignore' (the default) an existing folder is left untouched;
     'overwrite' replaces it. The lines read back with
-    :func:`tastekit.sources.books.parse_rating_lines` give the ratings again.
+    :func:`tastekit.plans.rating_files.load_text_ratings` give the ratings again.
     """
     lines = rating_lines(ratings)
     lines.write.mode(mode).text(path)

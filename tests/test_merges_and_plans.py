@@ -61,7 +61,7 @@ def test_cluster_quality_without_points(spark):
     assert (row["n_points"], row["inertia"], row["variance"]) == (0, 0.0, None)
 
 
-@pytest.mark.parametrize("token,valid", [("1.5", True), ("-2", True), (".5", False), ("5.", False), ("nan", False)])
+@pytest.mark.parametrize("token,valid", [("1.5", True), ("-2", True), ("1e5", True), ("+2.5E-3", True), (".5", False), ("5.", False), ("e5", False), ("1e999", False), ("nan", False)])
 def test_point_numbers_need_digits_on_both_sides(spark, token, valid):
     lines = spark.createDataFrame([(1, f"{token} 1 1")], "line_id long, line string")
     assert parse_point_lines(lines).valid.count() == valid

@@ -157,7 +157,7 @@ def test_latest_valid_answer_wins(spark):
 def test_rating_lines_round_trip(spark):
     rows = [(0, "034545104X", 8.0, 1700000000), (7, "0002005018", 10.0, 1)]
     df = spark.createDataFrame(rows, "user_id bigint, isbn string, rating double, ts bigint")
-    text = rating_lines(df).withColumnRenamed("line", "value")
+    text = rating_lines(df).withColumn("file_name", F.lit("a.txt"))
     back = parse_rating_lines(text).valid.select("user_id", "isbn", "rating", "ts")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
