@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.merged_table import MergedTable
-from tastekit.operators import metrics, ratings, recommend
+from tastekit.operators import metrics, ratings, recommend, similar
 from tastekit.runtime import materialize, output_dir, read_table, write_table
 from tastekit.sources.movies import (
     CURRENT_RATING_SCHEMA,
@@ -88,6 +88,23 @@ SELECT user_id, score, n_ratings,
 FROM h
 """
 
+SIMILAR_MOVIES_SQL = f"""
+WITH r AS ({CURRENT_MOVIE_RATINGS_SQL}),
+m AS (SELECT item_id, sum(rating * rating) AS squares FROM r GROUP BY item_id HAVING squares > 0),
+p AS (
+  SELECT a.item_id, b.item_id AS similar_id, count(*) AS n_common, sum(a.rating * b.rating) AS product
+  FROM r AS a JOIN r AS b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+  GROUP BY a.item_id, b.item_id HAVING count(*) >= 5
+),
+c AS (
+  SELECT p.item_id, similar_id, round(product / sqrt(x.squares * y.squares), 6) AS similarity, n_common
+  FROM p JOIN m AS x ON p.item_id = x.item_id JOIN m AS y ON p.similar_id = y.item_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank,
+       similar_id, similarity, n_common
+FROM c QUALIFY rank <= 10
+"""
+
 # Explicit ALS settings of the movie job: rank, iterations, regularisation, seed.
 MOVIE_RANK = 10
 MOVIE_ITERS = 5
@@ -157,6 +174,12 @@ def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.score_histogram(current)
 
 
+def similar_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten movies most like each movie, judged by the users who rated both; written and returned."""
+    current = materialize(merge_latest_ratings(movie_ratings(spark, data_dir)), "current-ratings")
+    return write_table(similar.similar_items(current), output_dir(spark, out_dir, "similar-movies"), "similar_movies")
+
+
 def pick_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three smallest user ids and the three smallest movie ids."""
     return ratings.pick_ids(movie_ratings(spark, data_dir), 3)
