@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.operators import ratings, recommend
-from tastekit.operators.catalog import duplicate_isbns, latest_titles, ratings_without_catalog
+from tastekit.operators.catalog import duplicate_isbns, latest_titles, rated_books, ratings_without_catalog, unified_isbn
 from tastekit.operators.ids import dense_ids
 from tastekit.operators.metrics import improvement_pct, rmse_column, titled_top
 from tastekit.operators.survey import personal_ratings as personal_from_answers
@@ -133,6 +133,25 @@ SELECT CAST(0 AS BIGINT) AS user_id, isbn FROM ({BOOK_CATALOG_SQL})
 WHERE isbn NOT IN (SELECT isbn FROM ({PERSONAL_RATINGS_SQL}) WHERE user_id = 0)
 """
 
+UNIFIED_ISBN = r"replace(regexp_replace(isbn, '[ \t-]', '', 'g'), 'x', 'X')"
+
+UNIFIED_ISBNS_SQL = f"""
+WITH r AS (SELECT user_id, isbn AS given, {UNIFIED_ISBN} AS isbn FROM ({CLEAN_BOOK_RATINGS_SQL})),
+t AS (
+  SELECT {UNIFIED_ISBN} AS isbn, arg_max(title, line_id) AS title
+  FROM ({VALID_CATALOG_LINES_SQL}) GROUP BY {UNIFIED_ISBN}
+),
+b AS (
+  SELECT isbn, count(DISTINCT given) AS n_spellings, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+  FROM r GROUP BY isbn
+)
+SELECT b.isbn,
+       regexp_full_match(b.isbn, '[0-9]{{9}}[0-9X]')
+         AND list_sum(list_transform(range(10), lambda i: (10 - i) * (instr('0123456789X', b.isbn[i + 1]) - 1))) % 11 = 0 AS is_valid,
+       n_spellings, n_ratings, n_users, title
+FROM b LEFT JOIN t ON b.isbn = t.isbn
+"""
+
 MEAN_BASELINE_SQL = f"""
 WITH b AS ({RATING_BUCKETS_SQL}),
 h AS (SELECT count(*) AS n_history, avg(rating) AS mean_rating FROM b WHERE split <> 'test')
@@ -380,3 +399,16 @@ def book_recommendations_for_all_users(spark: SparkSession, data_dir: str,
     titled = recs.join(titles, "item_id").select("user_id", "rank", "isbn", "title", "prediction")
     out = output_dir(spark, out_dir, "book-recs")
     return write_table(titled, out, "recommendations")
+
+
+def unify_book_isbns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per book as the ratings name it, whatever the spelling of its isbn, with its title.
+
+    Writes ``isbn_map``, which leads from every given spelling to its unified
+    form, and the books themselves.
+    """
+    out = output_dir(spark, out_dir, "unified-isbns")
+    rated = book_ratings(spark, data_dir)
+    known = rated.select("isbn").union(catalog_lines(spark, data_dir).select("isbn")).distinct()
+    write_table(known.select(F.col("isbn").alias("given_isbn"), unified_isbn("isbn").alias("isbn")), out, "isbn_map")
+    return write_table(rated_books(rated, catalog_lines(spark, data_dir)), out, "books")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastekit.operators import trees
-from tastekit.runtime import output_dir, read_table, write_table
+from tastekit.operators.metrics import confusion
+from tastekit.operators.ratings import holdout_split
+from tastekit.runtime import materialize, output_dir, read_table, write_table
 from tastekit.sources.examples import validate_examples
 
 
@@ -82,3 +87,24 @@ def tree_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def forest_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of trees and total nodes of the fitted forest."""
     return trees.forest_size(trees.tree_nodes(spark, fitted_forest(spark, data_dir)))
+
+
+def compare_example_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree and both voting rules of one forest, each judged on the same held-out examples."""
+    labelled = usable(spark, data_dir).where("role = 'train'")
+    split = materialize(holdout_split(labelled, keys=("example_id",)), "example-split")
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    n_train = train.count()
+    forest = trees.fit_forest(train)
+    scored = {
+        "tree": trees.predict(trees.fit_tree(train), test),
+        "forest_vote": trees.predict_vote(forest, test),
+        "forest_soft": trees.predict(forest, test),
+    }
+    labels = test.select("example_id", "label")
+    rows = [confusion(labels.join(found.select("example_id", "prediction"), "example_id")).withColumn("classifier", F.lit(name)) for name, found in scored.items()]
+    n_test = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    return reduce(DataFrame.unionByName, rows).select(
+        "classifier", F.lit(n_train).cast("long").alias("n_train"), n_test.alias("n_test"), "tp", "fp", "fn", "tn",
+        F.try_divide(F.col("tp") + F.col("tn"), n_test).alias("accuracy"),
+    )

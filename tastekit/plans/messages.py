@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.operators import text
-from tastekit.runtime import read_table
+from tastekit.operators.metrics import confusion
+from tastekit.operators.ratings import holdout_split
+from tastekit.runtime import materialize, read_table
 from tastekit.sources.messages import label_messages
 
 
@@ -52,3 +54,21 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = load_messages(spark, data_dir)
     model = text.fit_spam_classifier(messages)
     return text.classify(model, messages).select("doc_id", "label", F.col("prediction").cast("double"))
+
+
+def spam_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the spam classifier does on messages it has not seen, next to always giving the more frequent label.
+
+    The split goes by the text, so all copies of a spam text are on one side
+    and none is tested that was learned from.
+    """
+    split = materialize(holdout_split(load_messages(spark, data_dir), keys=("text",)), "message-split")
+    train, test = split.where("split = 'train'").drop("split"), split.where("split = 'test'").drop("split")
+    counts = train.agg(F.count("*").alias("n_train"), (F.count_if(F.col("label") == 1) * 2 > F.count("*")).alias("mostly_spam")).first()
+    scored = text.classify(text.fit_spam_classifier(train), test)
+    found, spam, ham = F.col("tp") + F.col("fp"), F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
+    return confusion(scored).select(
+        F.lit(counts["n_train"]).cast("long").alias("n_train"), (spam + ham).alias("n_test"), spam.alias("n_test_spam"), "tp", "fp", "fn", "tn",
+        F.try_divide(F.col("tp") + F.col("tn"), spam + ham).alias("accuracy"), F.try_divide("tp", found).alias("precision"),
+        F.try_divide("tp", spam).alias("recall"), F.try_divide(spam if counts["mostly_spam"] else ham, spam + ham).alias("baseline_accuracy"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.merged_table import MergedTable
-from tastekit.operators import metrics, ratings, recommend, similar
+from tastekit.operators import metrics, ranking, ratings, recommend, similar
 from tastekit.runtime import materialize, output_dir, read_table, write_table
 from tastekit.sources.movies import (
     CURRENT_RATING_SCHEMA,
@@ -105,6 +105,29 @@ SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity
 FROM c QUALIFY rank <= 10
 """
 
+POPULAR_RANKING_SQL = f"""
+WITH s AS (
+  SELECT *, CAST('0x' || substr(md5('42:' || user_id || ':' || item_id), 1, 8) AS BIGINT) < 0.8 * 4294967296 AS train
+  FROM ({MOVIE_RATINGS_SQL})
+),
+t AS (SELECT DISTINCT user_id, item_id FROM s WHERE train),
+liked AS (SELECT DISTINCT user_id, item_id FROM s WHERE NOT train AND rating >= 4 AND user_id IN (SELECT user_id FROM t)),
+items AS (SELECT item_id, count(*) AS n FROM t GROUP BY item_id),
+lists AS (
+  SELECT u.user_id, i.item_id, row_number() OVER (PARTITION BY u.user_id ORDER BY n DESC, i.item_id) AS rank
+  FROM (SELECT DISTINCT user_id FROM liked) AS u, items AS i
+  WHERE (u.user_id, i.item_id) NOT IN (SELECT (user_id, item_id) FROM t)
+  QUALIFY rank <= 10
+),
+h AS (
+  SELECT user_id, count(*) AS n_liked, count(rank) AS hits, coalesce(sum(1 / log2(rank + 1)), 0) AS gain
+  FROM liked LEFT JOIN lists USING (user_id, item_id) GROUP BY user_id
+)
+SELECT 'popular' AS recommender, count(*) AS n_users, avg(hits / 10) AS precision, avg(hits / n_liked) AS recall,
+       avg(gain / list_sum(list_transform(range(1, least(n_liked, 10) + 1), lambda r: 1 / log2(r + 1)))) AS ndcg
+FROM h
+"""
+
 # Explicit ALS settings of the movie job: rank, iterations, regularisation, seed.
 MOVIE_RANK = 10
 MOVIE_ITERS = 5
@@ -323,3 +346,19 @@ def movie_recommendation_job(spark: SparkSession, data_dir: str, out_dir: str |
         )
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+def movie_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the top ten of the movie model are, next to simply recommending the most rated movies.
+
+    Judged are all users with a training rating who liked a held-out movie,
+    that is rated it 4 or more. Neither list holds movies rated in training.
+    """
+    model, train, test = fitted_movie_model(spark, data_dir)
+    n_rated = materialize(train.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_rated")), "users-in-train")
+    liked = test.where("rating >= 4").select("user_id", "item_id").distinct()
+    liked = materialize(liked.join(n_rated.select("user_id"), "user_id", "left_semi"), "liked-movies")
+    judged = n_rated.join(liked.select("user_id").distinct(), "user_id", "left_semi")
+    lists = {"model": ranking.model_lists(model, train, judged), "popular": ranking.popular_lists(train, judged)}
+    rows = [ranking.list_quality(found, liked).withColumn("recommender", F.lit(name)) for name, found in lists.items()]
+    return rows[0].unionByName(rows[1]).select("recommender", "n_users", "precision", "recall", "ndcg")

@@ -14,10 +14,11 @@ def read_lines(spark: SparkSession, path: str, only: str | None = None) -> DataF
     long file is read by several tasks. A missing path is an error.
     """
     reader = spark.read if only is None else spark.read.option("pathGlobFilter", only)
-    return reader.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    # Spark gives the name as part of a URI, where a plus sign stands for itself
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return reader.text(path).select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def has_file(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the folder holds a file of that name, be it empty or not."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", name).load(folder)
-    return not found.select("path").isEmpty()
+    return bool(spark.read.option("pathGlobFilter", name).text(folder).inputFiles())

@@ -19,6 +19,7 @@ CASES = [
     ("movie_load_audit", movies.movie_load_audit_job, movies.MOVIE_LOAD_AUDIT_SQL),
     ("merge_movie_ratings", movies.merge_movie_ratings, movies.CURRENT_MOVIE_RATINGS_SQL),
     ("movie_rating_histogram", movies.movie_rating_histogram, movies.SCORE_HISTOGRAM_SQL),
+    ("similar_movies", movies.similar_movies, movies.SIMILAR_MOVIES_SQL),
     ("pick_ids", movies.pick_ids, movies.SMALLEST_IDS_SQL),
     ("validate_answers", survey.validate_answers, survey.VALIDATED_ANSWERS_SQL),
     ("answer_counts", survey.answer_counts, survey.ANSWER_COUNTS_SQL),
@@ -31,6 +32,7 @@ CASES = [
     ("top_rated_per_reader", books.top_rated_per_reader, books.TOP_RATED_PER_READER_SQL),
     ("ratings_without_catalog", books.ratings_without_catalog_job, books.RATINGS_WITHOUT_CATALOG_SQL),
     ("rating_buckets", books.rating_buckets, books.RATING_BUCKETS_SQL),
+    ("unify_book_isbns", books.unify_book_isbns, books.UNIFIED_ISBNS_SQL),
     ("mean_baseline", books.mean_baseline, books.MEAN_BASELINE_SQL),
     ("split_sizes", books.split_sizes, books.SPLIT_SIZES_SQL),
     ("cold_start_coverage", books.cold_start_coverage, books.COLD_START_COVERAGE_SQL),
