@@ -133,6 +133,14 @@ SELECT CAST(0 AS BIGINT) AS user_id, isbn FROM ({BOOK_CATALOG_SQL})
 WHERE isbn NOT IN (SELECT isbn FROM ({PERSONAL_RATINGS_SQL}) WHERE user_id = 0)
 """
 
+TITLED_TOP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY score DESC, isbn) AS INTEGER) AS rank, isbn, title, score,
+       printf('%2d: %s', row_number() OVER (ORDER BY score DESC, isbn), title) AS display
+FROM (SELECT isbn, (CAST(substr(isbn, 1, 9) AS BIGINT) % 97) / 10.0 AS score FROM ({UNRATED_CANDIDATES_SQL}))
+JOIN ({BOOK_CATALOG_SQL}) USING (isbn)
+QUALIFY rank <= 50
+"""
+
 UNIFIED_ISBN = r"replace(regexp_replace(isbn, '[ \t-]', '', 'g'), 'x', 'X')"
 
 UNIFIED_ISBNS_SQL = f"""

@@ -105,11 +105,39 @@ SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity
 FROM c QUALIFY rank <= 10
 """
 
-POPULAR_RANKING_SQL = f"""
-WITH s AS (
-  SELECT *, CAST('0x' || substr(md5('42:' || user_id || ':' || item_id), 1, 8) AS BIGINT) < 0.8 * 4294967296 AS train
-  FROM ({MOVIE_RATINGS_SQL})
+HOLDOUT_SQL = f"""
+SELECT *, CAST('0x' || substr(md5('42:' || user_id || ':' || item_id), 1, 8) AS BIGINT) < 0.8 * 4294967296 AS train
+FROM ({MOVIE_RATINGS_SQL})
+"""
+
+# the stand-in predictor: 3 + user mod 3 + item mod 4, and nothing for every tenth item
+MATCHED_PREDICTIONS_SQL = f"""
+SELECT line_id, user_id, item_id, rating,
+       CAST(3 + ((user_id % 3) + 3) % 3 + ((item_id % 4) + 4) % 4 AS DOUBLE) AS prediction
+FROM ({HOLDOUT_SQL}) WHERE NOT train AND item_id % 10 <> 0
+"""
+
+PREDICTOR_METRICS_SQL = f"""
+WITH s AS ({HOLDOUT_SQL}),
+m AS (SELECT avg(rating) AS mean FROM s WHERE train),
+t AS (
+  SELECT rating, prediction, mean FROM m, (SELECT * FROM s WHERE NOT train) AS h
+  LEFT JOIN (SELECT line_id, prediction FROM ({MATCHED_PREDICTIONS_SQL})) AS p ON h.line_id = p.line_id
 ),
+e AS (
+  SELECT 'scored' AS denominator, (SELECT count(*) FROM t) AS n_rows, count(*) AS n_scored,
+         sqrt(avg((prediction - rating) ** 2)) AS model_rmse, sqrt(avg((rating - mean) ** 2)) AS baseline_rmse
+  FROM t WHERE prediction IS NOT NULL
+  UNION ALL
+  SELECT 'all', count(*), count(prediction),
+         sqrt(sum((prediction - rating) ** 2) / count(*)), sqrt(avg((rating - mean) ** 2))
+  FROM t
+)
+SELECT *, (baseline_rmse - model_rmse) / baseline_rmse * 100 AS improvement_pct FROM e
+"""
+
+POPULAR_RANKING_SQL = f"""
+WITH s AS ({HOLDOUT_SQL}),
 t AS (SELECT DISTINCT user_id, item_id FROM s WHERE train),
 liked AS (SELECT DISTINCT user_id, item_id FROM s WHERE NOT train AND rating >= 4 AND user_id IN (SELECT user_id FROM t)),
 items AS (SELECT item_id, count(*) AS n FROM t GROUP BY item_id),

@@ -19,6 +19,8 @@ CASES = [
     ("movie_load_audit", movies.movie_load_audit_job, movies.MOVIE_LOAD_AUDIT_SQL),
     ("merge_movie_ratings", movies.merge_movie_ratings, movies.CURRENT_MOVIE_RATINGS_SQL),
     ("movie_rating_histogram", movies.movie_rating_histogram, movies.SCORE_HISTOGRAM_SQL),
+    ("fixed_predictor_metrics", movies.fixed_predictor_metrics, movies.PREDICTOR_METRICS_SQL),
+    ("match_predictions", movies.match_predictions, movies.MATCHED_PREDICTIONS_SQL),
     ("similar_movies", movies.similar_movies, movies.SIMILAR_MOVIES_SQL),
     ("pick_ids", movies.pick_ids, movies.SMALLEST_IDS_SQL),
     ("validate_answers", survey.validate_answers, survey.VALIDATED_ANSWERS_SQL),
@@ -32,6 +34,7 @@ CASES = [
     ("top_rated_per_reader", books.top_rated_per_reader, books.TOP_RATED_PER_READER_SQL),
     ("ratings_without_catalog", books.ratings_without_catalog_job, books.RATINGS_WITHOUT_CATALOG_SQL),
     ("rating_buckets", books.rating_buckets, books.RATING_BUCKETS_SQL),
+    ("titled_top_scored", books.titled_top_scored, books.TITLED_TOP_SQL),
     ("unify_book_isbns", books.unify_book_isbns, books.UNIFIED_ISBNS_SQL),
     ("mean_baseline", books.mean_baseline, books.MEAN_BASELINE_SQL),
     ("split_sizes", books.split_sizes, books.SPLIT_SIZES_SQL),
