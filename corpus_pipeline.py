@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.llm import decontamination, jaccard, packing, secrets, tokens, toxicity
@@ -10,9 +10,20 @@ from tastekit.llm.words import small_batches
 from tastekit.runtime import materialize, read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not among ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _row_key() -> Column:
+    """What only rows with equal id and text share; ids alone can be missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key as ``doc_id``."""
+    return docs.withColumn("doc_id", _row_key())
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that are not among the ``found`` ones, which go by the ``doc_id`` of :func:`_keyed`."""
+    keys = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.withColumn("row_key", _row_key()).join(keys, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,22 +34,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one of repeated rows."""
-    copies = materialize(jaccard.similar_groups(docs).where("component_id <> doc_id"), "near-copies")
-    row = F.coalesce("doc_id", F.xxhash64("text"))
-    return _without(docs, copies).withColumn("row_key", row).dropDuplicates(["row_key"]).select(*docs.columns)
+    """Keep one document of each group of near copies, and one of rows that repeat both id and text."""
+    copies = materialize(jaccard.similar_groups(_keyed(docs)).where("component_id <> doc_id"), "near-copies")
+    return _without(docs, copies).withColumn("row_key", _row_key()).dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of a benchmark item."""
-    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    found = decontamination.find_passages(_keyed(docs), read_table(spark, sf_dir, "benchmark"))
     with small_batches(spark):
         return _without(docs, materialize(found, "benchmark-passages"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and its length brought up to date."""
-    return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    masked = secrets.mask_secrets(_keyed(docs.withColumn("given_id", F.col("doc_id"))))
+    return masked.withColumns({"doc_id": F.col("given_id"), "n_chars": F.length("text").cast("long")}).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

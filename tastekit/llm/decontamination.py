@@ -20,10 +20,12 @@ from tastekit.runtime import read_table
 
 GRAM = 8  # bytes, so that a gram fits a 64-bit number
 EDIT_SHARE = 0.08
-PART_BYTES = 400
+PART_BYTES = 100
+STEP_BYTES = 50
 BLOCK_BYTES = 4_000_000
 SLICE_BYTES = 1 << 20
 FILTER_BITS = 21
+MEETINGS = 1 << 20  # shared q-grams that are counted at a time
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
@@ -38,7 +40,7 @@ SCHEMA = "doc_id long, item_id long, start long, end long, edits int"
 class Index(NamedTuple):
     """Parts of the items, padded to one width, and where each q-gram occurs in them."""
 
-    item_ids: np.ndarray
+    item_ids: list[int | None]
     parts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
@@ -75,16 +77,22 @@ def _slot(codes: np.ndarray) -> np.ndarray:
     return (codes * _MULTIPLIER) >> np.uint64(64 - FILTER_BITS)
 
 
-def build_index(item_ids: list[int], texts: list[str]) -> Index | None:
-    """Index of all items with at least ``GRAM`` characters; long ones are cut into equal parts."""
+def build_index(item_ids: list[int | None], texts: list[str]) -> Index | None:
+    """Index of all items with at least ``GRAM`` bytes.
+
+    Items longer than ``PART_BYTES`` are cut into parts of that length, one
+    every ``STEP_BYTES`` or less, so any excerpt as long as both together holds
+    a whole part.
+    """
     ids, parts = [], []
     for item_id, text in zip(item_ids, texts):
         data = np.frombuffer(text.strip().encode(), dtype=np.uint8)
         folded = _folded(data, np.array([0, len(data)]))[0]
         if len(folded) >= GRAM:
-            cut = np.array_split(folded, -(-len(folded) // PART_BYTES))
-            parts += cut
-            ids += [item_id] * len(cut)
+            last = max(0, len(folded) - PART_BYTES)
+            starts = np.linspace(0, last, -(-last // STEP_BYTES) + 1).astype(int)
+            parts += [folded[since : since + PART_BYTES] for since in starts]
+            ids += [item_id] * len(starts)
     if not parts:
         return None
     lengths = np.array([len(p) for p in parts])
@@ -100,7 +108,7 @@ def build_index(item_ids: list[int], texts: list[str]) -> Index | None:
     likely = np.zeros(1 << FILTER_BITS, dtype=bool)
     likely[_slot(grams)] = True
     budgets = (lengths * EDIT_SHARE).astype(np.int64)
-    return Index(np.array(ids), padded, lengths, budgets, grams, np.append(firsts, len(codes)), part_of[order], place[order], likely)
+    return Index(ids, padded, lengths, budgets, grams, np.append(firsts, len(codes)), part_of[order], place[order], likely)
 
 
 def _bands(text: np.ndarray, bounds: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,14 +123,18 @@ def _bands(text: np.ndarray, bounds: np.ndarray, index: Index) -> tuple[np.ndarr
     real = (index.grams[found] == codes[at]) & (at + GRAM <= bounds[doc + 1])
     at, doc, found = at[real], doc[real], found[real]
     times = index.firsts[found + 1] - index.firsts[found]
-    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    entry = np.repeat(index.firsts[found], times) + nth
-    part = index.part_of[entry]
-    width = index.budgets[part] + 1
     shift = index.parts.shape[1] + PART_BYTES  # keeps diagonals before the text's start positive
-    band = (np.repeat(at, times) - index.place[entry] + shift) // width
-    key = (np.repeat(doc, times) * len(index.lengths) + part) * (len(text) + 2 * shift)
-    keys, counts = np.unique(np.concatenate([key + band, key + band - 1]), return_counts=True)
+    counted = [(none, none)]
+    # a run of equal characters meets every such run in an item at every place, so the meetings are counted bit by bit
+    for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(times) // MEETINGS)) + 1):
+        n = times[some]
+        entry = np.repeat(index.firsts[found[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        part = index.part_of[entry]
+        band = (np.repeat(at[some], n) - index.place[entry] + shift) // (index.budgets[part] + 1)
+        key = (np.repeat(doc[some], n) * len(index.lengths) + part) * (len(text) + 2 * shift)
+        counted.append(np.unique(np.concatenate([key + band, key + band - 1]), return_counts=True))
+    keys, place = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([c for _, c in counted]), len(keys))
     pair, band = np.divmod(keys, len(text) + 2 * shift)
     doc, part = np.divmod(pair, len(index.lengths))
     needed = index.lengths[part] + 1 - GRAM - index.budgets[part] * GRAM
@@ -164,8 +176,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per passage of ``docs`` that matches a benchmark item within the edit budget.
 
     ``start`` and ``end`` are character places in the text. Case and the
-    amount of white space do not count. Null and empty texts, and items
-    shorter than ``GRAM`` bytes, match nothing. The benchmark is searched in
+    amount of white space do not count. Of an item over ``PART_BYTES``, an
+    excerpt of ``PART_BYTES + STEP_BYTES`` or more is found too. Null and empty
+    texts, and items shorter than ``GRAM`` bytes, match nothing. Rows without
+    an id are searched, and searched for, like others. The benchmark is searched in
     blocks of about ``BLOCK_BYTES``, each in one pass over the documents.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
@@ -192,12 +206,15 @@ def _searcher(shared):
                 continue
             edits, start, end = _align(text, folded, index, doc, part, low)
             good = edits <= index.budgets[part]
-            doc, item, start, end, edits = doc[good], index.item_ids[part[good]], start[good], end[good], edits[good]
-            rows = {}
-            for d, i, s, e, k in sorted(zip(doc, item, start, end, edits), key=lambda r: (r[4], r[2])):
-                s, e = max(s, folded[d]), min(e, folded[d + 1])
-                if not any(s < to and since < e for since, to, _ in rows.setdefault((d, i), [])):
-                    rows[d, i].append((s, e, k))
+            # parts of an item that overlap in the text are one passage; its edits are those of its worst part
+            rows: dict[tuple, list] = {}
+            for d, p, since, to, k in sorted(zip(doc[good], part[good], start[good], end[good], edits[good]), key=lambda r: r[2]):
+                since, to = max(since, folded[d]), min(to, folded[d + 1])
+                spans = rows.setdefault((d, index.item_ids[p]), [])
+                if spans and since < spans[-1][1]:
+                    spans[-1] = (spans[-1][0], max(to, spans[-1][1]), max(k, spans[-1][2]))
+                else:
+                    spans.append((since, to, k))
             doc_ids = batch.column("doc_id").to_pylist()
             out = []
             for (d, i), spans in rows.items():
@@ -205,7 +222,7 @@ def _searcher(shared):
                 character = np.cumsum((own & 0xC0) != 0x80)
                 for s, e, k in spans:
                     first, last = old[s] - bounds[d], old[e - 1] - bounds[d]
-                    out.append((doc_ids[d], int(i), int(character[first]) - 1, int(character[last]), int(k)))
+                    out.append((doc_ids[d], i, int(character[first]) - 1, int(character[last]), int(k)))
             if out:
                 kinds = [pa.int64()] * 4 + [pa.int32()]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=["doc_id", "item_id", "start", "end", "edits"])
