@@ -82,7 +82,8 @@ def build_index(item_ids: list[int | None], texts: list[str]) -> Index | None:
 
     Items longer than ``PART_BYTES`` are cut into parts of that length, one
     every ``STEP_BYTES`` or less, so any excerpt as long as both together holds
-    a whole part.
+    a whole part. Parts that mostly repeat themselves, such as a long line of
+    dashes, are left out unless the item has no others: many texts hold them.
     """
     ids, parts = [], []
     for item_id, text in zip(item_ids, texts):
@@ -91,8 +92,10 @@ def build_index(item_ids: list[int | None], texts: list[str]) -> Index | None:
         if len(folded) >= GRAM:
             last = max(0, len(folded) - PART_BYTES)
             starts = np.linspace(0, last, -(-last // STEP_BYTES) + 1).astype(int)
-            parts += [folded[since : since + PART_BYTES] for since in starts]
-            ids += [item_id] * len(starts)
+            cut = [folded[since : since + PART_BYTES] for since in starts]
+            telling = [part for part in cut if 2 * len(np.unique(_grams(part))) >= len(part)] or cut
+            parts += telling
+            ids += [item_id] * len(telling)
     if not parts:
         return None
     lengths = np.array([len(p) for p in parts])

@@ -67,6 +67,5 @@ def test_long_runs_of_equal_characters(spark, mark):
     rule = mark * (120 // len(mark))
     item = f"{prose(10)} {rule} {prose(10)}"
     docs = [(1, mark * 40_000), (2, prose(50)), (3, f"{mark * 5000} {item}")]
-    rows = found(spark, docs, [(1, item)])
-    assert {r[0] for r in rows} == {1, 3}
-    assert len(rows) <= 3
+    assert {r[0] for r in found(spark, docs, [(1, item)])} == {3}
+    assert {r[0] for r in found(spark, docs, [(1, rule)])} == {1, 3}
