@@ -11,8 +11,14 @@ from tastekit.runtime import materialize, read_table
 
 
 def _row_key() -> Column:
-    """What only rows with equal id and text share; ids alone can be missing or repeated."""
-    return F.xxhash64("doc_id", "text")
+    """A number for each row that only rows with equal id and text share, as ids can be missing or repeated.
+
+    Keys follow the order of the ids, so the first document of a group of
+    copies stays, and those without an id come last.
+    """
+    of_text = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
+    usual = F.col("doc_id").between(0, (1 << 42) - 1)
+    return F.when(usual, F.col("doc_id") * (1 << 20) + of_text % (1 << 20)).otherwise(of_text.bitwiseOR(F.lit(1 << 62)))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -34,9 +40,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one of rows that repeat both id and text."""
+    """Keep the first document of each group of near copies, and one of rows that repeat both id and text."""
     copies = materialize(jaccard.similar_groups(_keyed(docs)).where("component_id <> doc_id"), "near-copies")
-    return _without(docs, copies).withColumn("row_key", _row_key()).dropDuplicates(["row_key"]).select(*docs.columns)
+    rest = _without(docs, copies).withColumns({"row_key": _row_key(), "text_key": F.xxhash64("text")})
+    return rest.dropDuplicates(["row_key", "text_key"]).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
