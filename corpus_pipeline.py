@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekit.llm import decontamination, jaccard, packing, secrets, tokens, toxicity
@@ -10,26 +10,29 @@ from tastekit.llm.words import small_batches
 from tastekit.runtime import materialize, read_table
 
 
-def _row_key() -> Column:
-    """A number for each row that only rows with equal id and text share, as ids can be missing or repeated.
+KEY = "_row_key"
 
-    Keys follow the order of the ids, so the first document of a group of
-    copies stays, and those without an id come last.
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, which only rows with equal id and text share.
+
+    It is the id itself where one row alone has it. Rows without an id, or with
+    one that others have too, get a hash of id and text; these keys are larger.
     """
-    of_text = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
-    usual = F.col("doc_id").between(0, (1 << 42) - 1)
-    return F.when(usual, F.col("doc_id") * (1 << 20) + of_text % (1 << 20)).otherwise(of_text.bitwiseOR(F.lit(1 << 62)))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_repeated"))
+    of_row = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    own = F.col("doc_id").between(0, (1 << 62) - 1) & F.col("_repeated").isNull()
+    return docs.join(materialize(repeated, "repeated-ids"), "doc_id", "left").select(*docs.columns, F.when(own, F.col("doc_id")).otherwise(of_row).alias(KEY))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with the row key as ``doc_id``."""
-    return docs.withColumn("doc_id", _row_key())
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """Key, as ``doc_id``, and text of each row."""
+    return keyed.select(F.col(KEY).alias("doc_id"), "text")
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that are not among the ``found`` ones, which go by the ``doc_id`` of :func:`_keyed`."""
-    keys = found.select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", _row_key()).join(keys, "row_key", "left_anti").select(*docs.columns)
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows whose key is not among the ``doc_id`` of ``found``."""
+    return keyed.join(found.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,22 +44,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one of rows that repeat both id and text."""
-    copies = materialize(jaccard.similar_groups(_keyed(docs)).where("component_id <> doc_id"), "near-copies")
-    rest = _without(docs, copies).withColumns({"row_key": _row_key(), "text_key": F.xxhash64("text")})
-    return rest.dropDuplicates(["row_key", "text_key"]).select(*docs.columns)
+    keyed = _keyed(docs)
+    copies = materialize(jaccard.similar_groups(_by_key(keyed)).where("component_id <> doc_id"), "near-copies")
+    return _without(keyed, copies).dropDuplicates([KEY]).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of a benchmark item."""
-    found = decontamination.find_passages(_keyed(docs), read_table(spark, sf_dir, "benchmark"))
+    keyed = _keyed(docs)
+    found = decontamination.find_passages(_by_key(keyed), read_table(spark, sf_dir, "benchmark"))
     with small_batches(spark):
-        return _without(docs, materialize(found, "benchmark-passages"))
+        return _without(keyed, materialize(found, "benchmark-passages")).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and its length brought up to date."""
-    masked = secrets.mask_secrets(_keyed(docs.withColumn("given_id", F.col("doc_id"))))
-    return masked.withColumns({"doc_id": F.col("given_id"), "n_chars": F.length("text").cast("long")}).select(*docs.columns)
+    keyed = _keyed(docs).withColumnsRenamed({"doc_id": "_given_id", KEY: "doc_id"})
+    masked = secrets.mask_secrets(keyed).withColumns({"doc_id": F.col("_given_id"), "n_chars": F.length("text").cast("long")})
+    return masked.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
