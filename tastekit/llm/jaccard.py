@@ -202,6 +202,24 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def shared_across_groups(placed: DataFrame) -> DataFrame:
+    """Pairs of documents of different groups for each shingle that both prefixes hold.
+
+    ``own`` is the document's group and ``main`` that of the shingle's leader.
+    A shared shingle only counts if the smaller document holds it among its
+    first ``near`` ones, so rows behind that place only meet rows before it.
+    Pages of one template hold its common shingles behind that place unless
+    they are similar enough to link; they are not paired.
+    """
+    short = F.expr("place < near")
+    outside = placed.where("own <> main").select(
+        "token", F.explode(F.when(short, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("short"),
+        *[F.col(c).alias(f"{c}_a") for c in (*PLACE, "own")],
+    )
+    others = placed.select("token", short.alias("short"), "main", *[F.col(c).alias(f"{c}_b") for c in (*PLACE, "own")])
+    return outside.join(others, ["token", "short"]).where("own_a <> own_b and (own_b = main or doc_a < doc_b)")
+
+
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per document, the size of its shingle set and the smallest document that links lead to.
 
@@ -264,10 +282,7 @@ def _similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
         .select("token", *PLACE, F.coalesce("own", "doc").alias("own"), F.coalesce("main", "lead").alias("main")),
         "placed-shingles",
     )
-    outside = placed.where("own <> main").select("token", *[F.col(c).alias(f"{c}_a") for c in (*PLACE, "own")])
-    others = placed.select("token", "main", *[F.col(c).alias(f"{c}_b") for c in (*PLACE, "own")])
-    across = outside.join(others, "token").where("own_a <> own_b and (own_b = main or doc_a < doc_b)")
-    more_links = compare_pairs(materialize(_candidates(across, percent), "other-pairs"), docs, size, percent)
+    more_links = compare_pairs(materialize(_candidates(shared_across_groups(placed), percent), "other-pairs"), docs, size, percent)
     groups = smallest_reachable(first_links.union(more_links))
 
     named = materialize(
