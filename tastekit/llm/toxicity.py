@@ -1,7 +1,8 @@
 """Toxicity scores from compression distance.
 
-One zstandard dictionary is trained on ordinary text and one on the passages
-that set toxic text apart. Each window of a text is compressed with the
+One zstandard dictionary is trained on ordinary text. The other holds what
+sets toxic text apart: words, or the common beginnings of words with many
+endings, that hardly occur in ordinary text. Each window of a text is compressed with the
 ordinary dictionary alone and again with the toxic one added: toxic wording
 saves bytes, other text hardly any. A calibration on labelled documents turns
 the savings of all windows into a probability.
@@ -20,14 +21,15 @@ from pyspark.sql import functions as F
 
 from tastekit.runtime import read_table
 
-WINDOW_WORDS = 12
+WINDOW_WORDS = 8
 LEARNED_DOCUMENTS = 3000
 LEARNED_CHARACTERS = 20_000
 TOXIC_BYTES = 2048
 ORDINARY_BYTES = 8192
-TIMES_MORE_OFTEN = 8
-CONTEXT_SHARE = 0.012
-NOTABLE_SAVING = 5
+TIMES_MORE_OFTEN = 16
+CONTEXT_SHARE = 0.02
+BEGINNING = range(4, 13)
+NOTABLE_SAVING = 4
 
 
 class ToxicityModel(NamedTuple):
@@ -47,13 +49,35 @@ def _plain_words(text: str) -> list[str]:
     return [w.strip(".,;:!?\"'()") for w in text.lower().split()]
 
 
+def _beginnings(word: str) -> list[str]:
+    return [word[:k] for k in BEGINNING if k <= len(word)]
+
+
 def _contexts(texts: list[str]) -> Counter:
-    """For each word the number of different words before it; copies of a text add nothing."""
+    """For each beginning of a word how many different words it has had before it; copies of a text add nothing."""
     pairs: set[tuple[str, str]] = set()
     for text in texts:
         words = _plain_words(text)
         pairs.update(zip(["", *words], words))
-    return Counter(word for _, word in pairs)
+    return Counter(start for _, word in pairs for start in _beginnings(word))
+
+
+def telling_words(toxic: list[str], ordinary: list[str]) -> list[str]:
+    """Word beginnings that set toxic texts apart, the one in most texts last.
+
+    A word with many endings, or with signs stuck to it, is rare in each single
+    form, so beginnings are counted. Of those of one word, the longest counts
+    that is nearly as frequent as the shortest.
+    """
+    seen, usual = _contexts(toxic), _contexts(ordinary)
+    least = max(5, CONTEXT_SHARE * len(toxic))
+    scale = TIMES_MORE_OFTEN * len(toxic) / len(ordinary)
+    telling = {w for w, n in seen.items() if n >= least and n >= scale * (usual[w] + 1)}
+    texts_with: Counter = Counter()
+    for text in toxic:
+        own = [[b for b in _beginnings(word) if b in telling] for word in set(_plain_words(text))]
+        texts_with.update({max((b for b in starts if seen[b] >= 0.8 * seen[starts[0]]), key=len) for starts in own if starts})
+    return sorted(texts_with, key=lambda w: (texts_with[w], w))
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
@@ -120,15 +144,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     texts = {kind: sample["text"][trains & (toxic == kind)].tolist() for kind in (True, False)}
     if not texts[True] or not texts[False]:
         return None
-    seen, usual = _contexts(texts[True]), _contexts(texts[False])
-    least = max(5, CONTEXT_SHARE * len(texts[True]))
-    scale = TIMES_MORE_OFTEN * len(texts[True]) / len(texts[False])
-    telling = {w for w, n in seen.items() if w and n >= least and n >= scale * (usual[w] + 1)}
-    found = [f" {w} " for text in texts[True] for w in dict.fromkeys(_plain_words(text)) if w in telling]
-    passages = ["".join(found[i : i + 8]).encode() for i in range(0, len(found), 8)]
     windows = [w for text in texts[False] for w in _windows(text, 8)]
     ordinary = _dictionary(windows[:: len(windows) // 60_000 + 1], ORDINARY_BYTES)
-    distinct = _dictionary(passages, TOXIC_BYTES)
+    distinct = "".join(f" {w}" for w in telling_words(texts[True], texts[False])).encode()[-TOXIC_BYTES:]
 
     rest = sample[~trains] if len(sample) >= 300 else sample
     y = (rest["toxic"].to_numpy() == 1).astype(float)
