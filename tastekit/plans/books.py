@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tastekit.operators import ratings, recommend
 from tastekit.operators.catalog import duplicate_isbns, latest_titles, rated_books, ratings_without_catalog, unified_isbn
+from tastekit.operators.coverage import covering_items
 from tastekit.operators.ids import dense_ids
 from tastekit.operators.metrics import improvement_pct, rmse_column, titled_top
 from tastekit.operators.survey import personal_ratings as personal_from_answers
@@ -420,3 +421,19 @@ def unify_book_isbns(spark: SparkSession, data_dir: str, out_dir: str | None = N
     known = rated.select("isbn").union(catalog_lines(spark, data_dir).select("isbn")).distinct()
     write_table(known.select(F.col("isbn").alias("given_isbn"), unified_isbn("isbn").alias("isbn")), out, "isbn_map")
     return write_table(rated_books(rated, catalog_lines(spark, data_dir)), out, "books")
+
+
+def choose_questionnaire_books(spark: SparkSession, data_dir: str, out_dir: str | None = None, slots: int = 11) -> DataFrame:
+    """The books to ask new readers about, picked so that nearly every reader knows one.
+
+    A reader knows the catalogued books they rated above 0. The picks are also
+    written as ``isbn,title`` lines to ``shortlist``, the form that
+    :func:`load_shortlist` reads.
+    """
+    titles = catalog(spark, data_dir).select("isbn", "title")
+    known = book_ratings(spark, data_dir).where("rating > 0").join(titles, "isbn", "left_semi")
+    picks = covering_items(known.select("user_id", F.col("isbn").alias("item")), slots).withColumnRenamed("item", "isbn")
+    out = output_dir(spark, out_dir, "questionnaire-books")
+    chosen = write_table(picks.join(titles, "isbn").select("slot", "isbn", "title", "n_readers", "n_new_readers"), out, "picks")
+    chosen.orderBy("slot").select(F.concat_ws(",", "isbn", "title")).coalesce(1).write.mode("overwrite").text(f"{out}/shortlist")
+    return chosen

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastekit.operators import purchases as ops
+from tastekit.operators.baskets import basket_rules
 from tastekit.runtime import output_dir, read_table
 from tastekit.sources.purchases import parse_purchase_lines
 
@@ -43,6 +44,35 @@ SELECT customer, count(*) AS n_orders, count(DISTINCT product) AS n_products,
 FROM ({VALID_PURCHASES_SQL}) GROUP BY customer
 """
 
+# Sets grow by one product at a time, each behind the ones before it; a set keeps the customers who bought all of it.
+BASKET_RULES_SQL = f"""
+WITH RECURSIVE bought AS (
+  SELECT DISTINCT customer, product FROM ({VALID_PURCHASES_SQL})
+), n AS (
+  SELECT count(DISTINCT customer) AS n FROM bought
+), single AS (
+  SELECT product, list(customer) AS customers FROM bought, n GROUP BY product, n
+  HAVING count(*) >= 5 AND 100 * count(*) >= 3 * n
+), sets AS (
+  SELECT [product] AS items, customers FROM single
+  UNION ALL
+  SELECT list_append(items, product), list_intersect(sets.customers, single.customers)
+  FROM sets JOIN single ON product > items[-1], n
+  WHERE len(list_intersect(sets.customers, single.customers)) >= 5
+    AND 100 * len(list_intersect(sets.customers, single.customers)) >= 3 * n
+), counted AS (
+  SELECT items, len(customers) AS n_customers FROM sets
+), rules AS (
+  SELECT list_filter(items, lambda x: x <> item) AS rest, item, n_customers
+  FROM (SELECT items, unnest(items) AS item, n_customers FROM counted WHERE len(items) > 1)
+)
+SELECT array_to_string(rest, ',') AS antecedent, item AS consequent, r.n_customers,
+       r.n_customers / n AS support, r.n_customers / a.n_customers AS confidence,
+       r.n_customers / a.n_customers / (c.n_customers / n) AS lift
+FROM rules r JOIN counted a ON a.items = rest JOIN counted c ON c.items = [item], n
+WHERE 2 * r.n_customers >= a.n_customers
+"""
+
 # The statistics over any purchases relation ``p(customer, product, amount)``.
 STATISTICS_OVER_PURCHASES_SQL = """
 c AS (SELECT product, count(*) AS n_orders FROM p GROUP BY product)
@@ -107,3 +137,8 @@ def purchase_statistics_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_purchase_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: purchases, distinct products bought and exact revenue."""
     return ops.customer_summary(purchase_rows(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules about which products customers buy along with which others, for offers and shelf plans."""
+    return basket_rules(purchase_rows(spark, data_dir))

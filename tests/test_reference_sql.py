@@ -14,6 +14,7 @@ CASES = [
     ("purchase_statistics", purchases.purchase_statistics, purchases.PURCHASE_STATISTICS_SQL),
     ("purchase_statistics_star", purchases.purchase_statistics_star, purchases.STAR_PURCHASE_STATISTICS_SQL),
     ("customer_purchase_statistics", purchases.customer_purchase_statistics, purchases.CUSTOMER_STATISTICS_SQL),
+    ("products_bought_together", purchases.products_bought_together, purchases.BASKET_RULES_SQL),
     ("load_movie_ratings", movies.movie_ratings, movies.MOVIE_RATINGS_SQL),
     ("invalid_movie_rating_lines", movies.invalid_movie_rating_lines, movies.INVALID_MOVIE_LINES_SQL),
     ("movie_load_audit", movies.movie_load_audit_job, movies.MOVIE_LOAD_AUDIT_SQL),
