@@ -1,5 +1,7 @@
 """Jobs that fit models, against values worked out from the fitted factors, centres and trees. All rows are made up."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +68,26 @@ def test_grid_keeps_the_setting_with_the_lowest_error(rated):
     assert trials[1]["validation_rmse"] == pytest.approx(again) == pytest.approx(min(t["validation_rmse"] for t in trials.values()))
 
 
+def test_grid_frees_what_losing_models_hold(spark, rated):
+    def held():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = held()
+    settings = [(1, 0.1, 3), (2, 0.05, 6), *[(2, reg, 3) for reg in (5.0, 10.0, 20.0, 50.0)]]
+    tuned = recommend.tune_als(rated.where("split = 'train'"), rated.where("split = 'test'"), settings, blocks=2, parallelism=1)
+    until = time.monotonic() + 10
+    while len(held() - before) > 5 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(held() - before) <= 5  # the factors of the best model and of the last one
+    assert tuned.best_index == 1 and tuned.best_model.userFactors.count() == 24
+
+
+def test_fits_side_by_side_share_the_cores_and_large_blocks_are_split():
+    assert recommend.grid_blocks(1_000, 12, 4) == 3
+    assert recommend.grid_blocks(1_000, 2, 4) == 1
+    assert recommend.grid_blocks(20 * recommend.RATINGS_PER_BLOCK, 12, 4) == 20
+
+
 def test_personal_ratings_are_learned_from_and_not_recommended(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(recommend.grid, "__defaults__", ((2,), (0.1,), (3,)))
     data = f"{data_root}/sf0.001"
