@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastekit.operators import metrics, ranking, recommend, similar
-from tastekit.operators.catalog import is_valid_isbn, unified_isbn
+from tastekit.operators.catalog import is_valid_isbn, rated_books, unified_isbn
 from tastekit.operators.ratings import holdout_split
 from tastekit.plans import examples, messages, movies
 
@@ -102,3 +102,11 @@ def test_classifiers_are_compared_on_the_same_rows(spark, data_root):
 def test_confusion_counts(spark):
     scored = spark.createDataFrame([(1.0, 1.0), (1.0, 0.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)], "label double, prediction double")
     assert tuple(metrics.confusion(scored).first()) == (1, 1, 2, 1)
+
+
+def test_books_are_counted_without_holding_readers_twice(spark):
+    rated = spark.createDataFrame([(1, "0-x"), (1, "0X"), (1, "0X"), (2, "0 x"), (None, "0X"), (3, "b")], "user_id long, isbn string")
+    lines = spark.createDataFrame([(1, "0x", "old"), (2, "0X", "new")], "line_id long, isbn string, title string")
+    found = rated_books(rated, lines)
+    assert sorted(map(tuple, found.collect())) == [("0X", False, 3, 5, 2, "new"), ("b", False, 1, 1, 1, None)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()  # which copies each row for each distinct count
