@@ -16,12 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastekit.llm.words import mix, slices, split_words, text_bytes
-from tastekit.runtime import read_table
+from tastekit.llm.words import Words, mix, slices, split_words, text_bytes
+from tastekit.runtime import materialize, read_table
 
 # usual notices of each licence
 NOTICES = {
@@ -55,13 +56,13 @@ NOTICES = {
 }
 
 BUCKETS = 1 << 14
-ORDINARY_PARAGRAPHS = 20_000
 VARIANTS = 60
-FITTED_TOGETHER = 2_000  # paragraphs whose n-grams are in memory at a time
+ORDINARY_WEIGHT = 30
 UNKNOWN_SHARE = 1e-3
 HELD_WORDS = 0.75
 RELATED_WORDS = 0.3
 
+_SHIFT = np.uint64(64 - 14)  # leaves the number of a hash's bucket
 _PLAIN = bytes(32 if chr(b) in ".,;:!?()[]{}\"'*%&$#<>" else b for b in range(256))
 
 
@@ -74,14 +75,21 @@ class LicenseModel(NamedTuple):
     threshold: float
 
 
-def _ngrams(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of all words and neighbouring word pairs, and the paragraph number of each."""
-    words = split_words(paragraphs)
+def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and neighbouring word pairs, and the paragraph number of each."""
     h, of = words.hashes, words.text_of
     inside = np.flatnonzero(of[1:] == of[:-1]) if len(h) else np.zeros(0, dtype=np.int64)
     pairs = mix(h[inside] * np.uint64(3) + h[inside + 1]) if len(inside) else h[:0]
-    buckets = np.concatenate([h, pairs]) >> np.uint64(64 - 14)
-    return buckets.astype(np.int64), np.concatenate([of, of[inside]])
+    return np.concatenate([h, pairs]), np.concatenate([of, of[inside]])
+
+
+def _held_ngrams(hashes: np.ndarray, of: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraph and the place in ``telling`` of each n-gram found there, in order and each pair once."""
+    place_of = np.full(BUCKETS, -1)
+    place_of[telling] = np.arange(len(telling))
+    places = place_of[hashes >> _SHIFT]
+    known = places >= 0
+    return np.divmod(np.unique(of[known] * BUCKETS + places[known]), BUCKETS)
 
 
 def paragraphs_of(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
@@ -119,77 +127,115 @@ def around_breaks(lines: list[bytes], reach: int) -> Iterator[tuple[int, int, by
 
 
 def _probabilities(paragraphs: pa.Array, model: LicenseModel) -> np.ndarray:
-    buckets, of = _ngrams(paragraphs)
+    telling = np.flatnonzero(model.weights.any(axis=1))
+    of, places = _held_ngrams(*_ngrams(split_words(paragraphs)), telling)
     z = np.tile(model.intercepts, (len(paragraphs), 1))
-    telling = model.weights.any(axis=1)[buckets]
-    np.add.at(z, of[telling], model.weights[buckets[telling]])
+    np.add.at(z, of, model.weights[telling[places]])
     z = np.exp(z - z.max(axis=1, keepdims=True))
     return z / z.sum(axis=1, keepdims=True)
 
 
-def fit_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> LicenseModel:
-    """Train on variants of the notices and on up to ``ORDINARY_PARAGRAPHS`` paragraphs of ``docs``.
+def _variants(notices: dict[str, list[str]]) -> tuple[list[int], list[bytes]]:
+    """Each notice whole and ``VARIANTS - 1`` times without some of its words, and the numbers of their families from 1."""
+    rng = np.random.default_rng(7)
+    labels, texts = [], []
+    for label, family in enumerate(sorted(notices), 1):
+        for notice in notices[family]:
+            words = notice.encode().translate(_PLAIN).split()
+            for i in range(VARIANTS):
+                texts.append(b" ".join(w for w in words if i == 0 or rng.random() > 0.06))
+                labels.append(label)
+    return labels, texts
+
+
+def _near_notices(words: Words, known: list[np.ndarray]) -> np.ndarray:
+    """Whether each paragraph holds half the words of any notice; ``known`` has the word hashes of each."""
+    every = np.unique(np.concatenate(known))
+    at = np.minimum(np.searchsorted(every, words.hashes), len(every) - 1)
+    hit = every[at] == words.hashes
+    of, at = np.divmod(np.unique(words.text_of[hit] * len(every) + at[hit]), len(every))
+    near = np.zeros(len(words.per_text), dtype=bool)
+    for own in known:
+        near |= 2 * np.bincount(of[np.isin(every, own)[at]], minlength=len(near)) >= len(own)
+    return near
+
 
-    A variant lacks some words of its notice and stands among words of an
-    ordinary paragraph. Ordinary are paragraphs that hold less than half the
-    words of any notice; they are the class 'unknown', and the threshold leaves
-    at most ``UNKNOWN_SHARE`` of them above it. The same holds for the words
-    around the line break after each of these paragraphs.
+def ordinary_paragraphs(docs: DataFrame, telling: np.ndarray, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
+    """What the ordinary paragraphs of ``docs`` share with notices: ``features binary, n long``.
+
+    Ordinary are all lines, and the words around all line breaks, that hold less
+    than half the words of any notice. ``features`` has the places in ``telling``
+    of the n-grams that a paragraph holds, as 16-bit numbers; ``n`` counts the
+    different paragraphs with just these.
     """
-    spark = docs.sparkSession
     reach = _reach(notices)
-    following = F.array_join(F.slice("lines", F.col("at") + 2, reach), "\n")
-    sample = (
-        docs.where("text is not null").select(F.split("text", "\n").alias("lines"))
-        .select("lines", F.posexplode("lines").alias("at", "line"))
-        .where("length(line) between 1 and 2000").where(F.pmod(F.xxhash64("line"), F.lit(16)) == 0)
-        .select("line", F.substring(following, 1, 16 * reach).alias("following"))
-        .limit(ORDINARY_PARAGRAPHS)
-    )
-    rows = [(r["line"].encode().translate(_PLAIN), r["following"].encode().translate(_PLAIN)) for r in sample.collect()]
-    known = [k for own in _notice_words(notices).values() for k in own]
+    known = [np.unique(split_words(pa.array([t.encode().translate(_PLAIN)], pa.binary())).hashes) for own in notices.values() for t in own]
 
-    def ordinary_of(found: set[bytes]) -> list[bytes]:
-        return [x for x in sorted(found) if all(2 * len(k & set(x.lower().split())) < len(k) for k in known)]
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            paragraphs, row_of = paragraphs_of(batch)
+            lines = paragraphs.to_pylist()
+            for a, b in pairwise(np.flatnonzero(np.diff(row_of, prepend=-1, append=-1)).tolist()):
+                lines += [before + b" " + after for _, _, before, after in around_breaks(lines[a:b], reach)]
+            words = split_words(pa.array(lines, pa.binary()))
+            hashes, of = _ngrams(words)
+            keys = np.zeros(len(lines), dtype=np.uint64)
+            np.add.at(keys, of, hashes)
+            ordinary = np.flatnonzero((words.per_text > 0) & ~_near_notices(words, known))
+            ordinary = ordinary[np.unique(keys[ordinary], return_index=True)[1]]
+            of, places = _held_ngrams(hashes, of, telling)
+            packed, cuts = places.astype("<u2").tobytes(), 2 * np.searchsorted(of, np.arange(len(lines) + 1))
+            features = [packed[cuts[i] : cuts[i + 1]] for i in ordinary.tolist()]
+            yield pa.record_batch([pa.array(keys[ordinary].view(np.int64)), pa.array(features, pa.binary())], names=["key", "features"])
+
+    found = docs.where("text is not null").select("text").mapInArrow(held, "key long, features binary")
+    return found.distinct().groupBy("features").agg(F.count("*").alias("n"))
 
-    lines = ordinary_of({line for line, _ in rows})
-    joined = ordinary_of({b" ".join(x[2:]) for line, after in rows for x in around_breaks([line, *after.split(b"\n")], reach) if x[0] == 0})
-    rng = np.random.default_rng(7)
+
+def fit_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> LicenseModel:
+    """Train on variants of the notices and on all ordinary paragraphs of ``docs``.
+
+    A variant lacks some words of its notice. Ordinary paragraphs are the class
+    'unknown', and each group of them that holds the same n-grams of notices is
+    also joined with a variant, as notices stand among other words. However many
+    there are, they weigh ``ORDINARY_WEIGHT`` times as much as the variants. The
+    threshold leaves at most ``UNKNOWN_SHARE`` of them above it.
+    """
+    spark = docs.sparkSession
     families = sorted(notices)
-    ordinary = lines + joined
-    texts, labels = list(ordinary), [0] * len(ordinary)
-    for label, family in enumerate(families, 1):
-        for notice in notices[family]:
-            words = notice.encode().translate(_PLAIN).split()
-            for i in range(VARIANTS):
-                kept = [w for w in words if i == 0 or rng.random() > 0.06]
-                around = lines[rng.integers(len(lines))].split()[: int(rng.integers(0, 12))] if lines and i % 2 else []
-                texts.append(b" ".join([*around, *kept]))
-                labels.append(label)
-    telling = np.unique(_ngrams(pa.array(texts[len(ordinary) :], pa.binary()))[0])  # n-grams of notices; all others keep weight 0
-    rows = []
-    for start in range(0, len(texts), FITTED_TOGETHER):
-        part = texts[start : start + FITTED_TOGETHER]
-        buckets, of = _ngrams(pa.array(part, pa.binary()))
-        cuts = np.searchsorted(np.sort(of), np.arange(len(part) + 1))
-        by_text = buckets[np.argsort(of, kind="stable")]
-        for i, label in enumerate(labels[start : start + FITTED_TOGETHER]):
-            own, counts = np.unique(by_text[cuts[i] : cuts[i + 1]], return_counts=True)
-            _, at, where = np.intersect1d(own, telling, return_indices=True)
-            rows.append((float(label), Vectors.sparse(len(telling), where, counts[at].astype(float))))
-    frame = spark.createDataFrame(rows, ["label", "features"])
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=0.0, standardization=False, maxIter=60).fit(frame)
+    labels, texts = _variants(notices)
+    hashes, of = _ngrams(split_words(pa.array(texts, pa.binary())))
+    telling = np.unique(hashes >> _SHIFT)  # n-grams of notices; all others keep weight 0
+    of, places = _held_ngrams(hashes, of, telling)
+    names = [int(place).to_bytes(2, "little").hex().upper() for place in range(len(telling))]
+    variants = spark.createDataFrame(
+        [(i, float(label), [names[place] for place in places[of == i]]) for i, label in enumerate(labels)], "variant long, label double, added array<string>"
+    )
+    ordinary = materialize(ordinary_paragraphs(docs, telling, notices), "ordinary-paragraphs")
+    total = ordinary.agg(F.sum("n")).first()[0] or 0
+    weight = F.col("n") * F.lit(len(labels) / max(1, total))
+    variant = F.pmod(F.xxhash64("features"), F.lit(len(labels)))
+    ordinary = ordinary.select("n", F.expr("regexp_extract_all(hex(features), '....', 0)").alias("held"), variant.alias("variant"))
+    among = ordinary.join(F.broadcast(variants), "variant").select("label", weight.alias("weight"), F.array_union("held", "added").alias("held"))
+    examples = (
+        ordinary.select(F.lit(0.0).alias("label"), (ORDINARY_WEIGHT * weight).alias("weight"), "held")
+        .union(among).union(variants.select("label", F.lit(1.0), "added")).repartition(spark.sparkContext.defaultParallelism)
+    )
+    vectors = CountVectorizerModel.from_vocabulary(names, "held", "features", binary=True)
+    fitted = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1e-4, elasticNetParam=0.0, standardization=False, maxIter=60
+    ).fit(vectors.transform(examples))
     weights = np.zeros((BUCKETS, len(families) + 1))
     found = fitted.coefficientMatrix.toArray().T
     weights[telling, : found.shape[1]] = found
     intercepts = np.full(len(families) + 1, -30.0)
     intercepts[: found.shape[1]] = fitted.interceptVector.toArray()
     model = LicenseModel(families, weights, intercepts, 0.5)
-    if not lines:
+    if not total:
         return model
-    parts = [ordinary[at : at + FITTED_TOGETHER] for at in range(0, len(ordinary), FITTED_TOGETHER)]
-    chances = np.concatenate([1 - _probabilities(pa.array(part, pa.binary()), model)[:, 0] for part in parts])
-    return model._replace(threshold=max(0.5, float(np.quantile(chances, 1 - UNKNOWN_SHARE))))
+    chance = 1 - vector_to_array("probability")[0]
+    above = fitted.transform(vectors.transform(ordinary)).select("n", F.greatest(chance, F.lit(0.5)).alias("chance"))
+    return model._replace(threshold=above.agg(F.percentile("chance", 1 - UNKNOWN_SHARE, F.col("n"))).first()[0])
 
 
 def _wrapped_notices(lines: list[bytes], row_of: np.ndarray, model: LicenseModel, known: dict[str, list[set[bytes]]], reach: int) -> list[tuple]:

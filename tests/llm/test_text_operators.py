@@ -144,6 +144,16 @@ documentation files (the "Software"), to deal"""
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(900, 2, "GPL-3.0"), (901, 0, "MIT"), (902, 1, "BSD-3-Clause"), (903, 0, "MIT")]
 
 
+def test_licence_model_learns_from_every_ordinary_paragraph(spark):
+    # 25,000 different lines made up for this test, one of them twice, and a notice, which is not ordinary
+    lines = [f"the w{i} of w{i + 1}" for i in range(25_000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*lines, lines[0], "Released under the MIT License", None])], "doc_id long, text string")
+    telling = np.arange(licenses.BUCKETS)
+    assert licenses.ordinary_paragraphs(docs, telling).agg({"n": "sum"}).first()[0] == 25_000
+    found = licenses.find_licenses(docs, licenses.fit_licenses(docs)).collect()
+    assert [(r["doc_id"], r["family"]) for r in found] == [(25_001, "MIT")]
+
+
 def test_every_credential_in_a_word_is_a_candidate_with_its_name(spark):
     # all values are made up for this test
     a, b = hashlib.sha1(b"made up a").hexdigest(), hashlib.sha1(b"made up b").hexdigest()
