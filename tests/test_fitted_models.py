@@ -1,6 +1,7 @@
 """Jobs that fit models, against values worked out from the fitted factors, centres and trees. All rows are made up."""
 
 import time
+from threading import Event
 
 import numpy as np
 import pytest
@@ -82,6 +83,20 @@ def test_grid_frees_what_losing_models_hold(spark, rated):
     assert tuned.best_index == 1 and tuned.best_model.userFactors.count() == 24
 
 
+def test_a_finished_fit_is_freed_while_an_earlier_one_still_runs(rated, monkeypatch):
+    freed, fit, free = Event(), recommend.fit_als, recommend._free_dropped
+
+    def slow_first(train, **setting):
+        model = fit(train, **setting)
+        assert setting["rank"] > 1 or freed.wait(60)
+        return model
+
+    monkeypatch.setattr(recommend, "fit_als", slow_first)
+    monkeypatch.setattr(recommend, "_free_dropped", lambda spark: (free(spark), freed.set()))
+    tuned = recommend.tune_als(rated.where("split = 'train'"), rated.where("split = 'test'"), [(1, 0.1, 2), (2, 0.1, 2)], blocks=2, parallelism=2)
+    assert tuned.trials.count() == 2
+
+
 def test_fits_side_by_side_share_the_cores_and_large_blocks_are_split():
     assert recommend.grid_blocks(1_000, 12, 4) == 3
     assert recommend.grid_blocks(1_000, 2, 4) == 1
