@@ -82,8 +82,8 @@ def rmse_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """
     keyed, tuned = tuned_model(load_rating_files(spark, folder))
     mean = keyed.where("split <> 'test'").agg(F.avg("rating")).first()[0]
-    held = keyed.where("split <> 'train'")
-    scored = recommend.score_pairs(tuned.best_model, held).groupBy("bucket").agg(
+    held = keyed.where("split <> 'train'").select("bucket", "split", "user_id", "item_id", "rating")
+    scored = recommend.score_pairs(tuned.best_model, held.drop("split")).groupBy("bucket").agg(
         F.count("*").alias("n_scored"), F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2))).alias("baseline_rmse"),
     )
