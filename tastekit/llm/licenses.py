@@ -9,19 +9,20 @@ are the words around each line break, as notices are often wrapped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tastekit.llm.words import Words, mix, slices, split_words, text_bytes
+from tastekit.llm.words import Words, mix, slices, small_batches, split_words, text_bytes
 from tastekit.runtime import materialize, read_table
 
 # usual notices of each licence
@@ -55,6 +56,7 @@ NOTICES = {
     "All-rights-reserved": ["All rights reserved", "Copyright. All rights reserved. No part may be reproduced without permission"],
 }
 
+PART_BYTES = 1 << 19
 BUCKETS = 1 << 14
 VARIANTS = 60
 ORDINARY_WEIGHT = 30
@@ -100,6 +102,23 @@ def paragraphs_of(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return pa.array([x for own in lines for x in own], pa.binary()), np.repeat(np.arange(len(lines)), [len(x) for x in lines])
 
 
+def in_parts(paragraphs: Iterable[bytes], size: int = PART_BYTES) -> Iterator[list[bytes]]:
+    """Runs of paragraphs with at most ``size`` bytes, or one longer paragraph.
+
+    The words around all line breaks can be many times as long as the text
+    itself, and looking at them takes many times their own memory.
+    """
+    part, held = [], 0
+    for paragraph in paragraphs:
+        if part and held + len(paragraph) > size:
+            yield part
+            part, held = [], 0
+        part.append(paragraph)
+        held += len(paragraph)
+    if part:
+        yield part
+
+
 def _notice_words(notices: dict[str, list[str]]) -> dict[str, list[set[bytes]]]:
     return {f: [set(t.encode().translate(_PLAIN).lower().split()) for t in own] for f, own in notices.items()}
 
@@ -126,13 +145,17 @@ def around_breaks(lines: list[bytes], reach: int) -> Iterator[tuple[int, int, by
             yield i, last, b" ".join(before[-reach:]), b" ".join(after)
 
 
-def _probabilities(paragraphs: pa.Array, model: LicenseModel) -> np.ndarray:
+def probabilities(paragraphs: list[bytes], model: LicenseModel) -> np.ndarray:
+    """The probability of each class, 'unknown' first, for each paragraph."""
     telling = np.flatnonzero(model.weights.any(axis=1))
-    of, places = _held_ngrams(*_ngrams(split_words(paragraphs)), telling)
-    z = np.tile(model.intercepts, (len(paragraphs), 1))
-    np.add.at(z, of, model.weights[telling[places]])
-    z = np.exp(z - z.max(axis=1, keepdims=True))
-    return z / z.sum(axis=1, keepdims=True)
+    found = [np.zeros((0, len(model.intercepts)))]
+    for part in in_parts(paragraphs):
+        of, places = _held_ngrams(*_ngrams(split_words(pa.array(part, pa.binary()))), telling)
+        z = np.tile(model.intercepts, (len(part), 1))
+        np.add.at(z, of, model.weights[telling[places]])
+        z = np.exp(z - z.max(axis=1, keepdims=True))
+        found.append(z / z.sum(axis=1, keepdims=True))
+    return np.concatenate(found)
 
 
 def _variants(notices: dict[str, list[str]]) -> tuple[list[int], list[bytes]]:
@@ -171,27 +194,50 @@ def ordinary_paragraphs(docs: DataFrame, telling: np.ndarray, notices: dict[str,
     reach = _reach(notices)
     known = [np.unique(split_words(pa.array([t.encode().translate(_PLAIN)], pa.binary())).hashes) for own in notices.values() for t in own]
 
+    def paragraphs(batch: pa.RecordBatch) -> Iterator[bytes]:
+        found, row_of = paragraphs_of(batch)
+        lines = found.to_pylist()
+        yield from lines
+        for a, b in pairwise(np.flatnonzero(np.diff(row_of, prepend=-1, append=-1)).tolist()):
+            for _, _, before, after in around_breaks(lines[a:b], reach):
+                yield before + b" " + after
+
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            paragraphs, row_of = paragraphs_of(batch)
-            lines = paragraphs.to_pylist()
-            for a, b in pairwise(np.flatnonzero(np.diff(row_of, prepend=-1, append=-1)).tolist()):
-                lines += [before + b" " + after for _, _, before, after in around_breaks(lines[a:b], reach)]
-            words = split_words(pa.array(lines, pa.binary()))
-            hashes, of = _ngrams(words)
-            keys = np.zeros(len(lines), dtype=np.uint64)
-            np.add.at(keys, of, hashes)
-            ordinary = np.flatnonzero((words.per_text > 0) & ~_near_notices(words, known))
-            ordinary = ordinary[np.unique(keys[ordinary], return_index=True)[1]]
-            of, places = _held_ngrams(hashes, of, telling)
-            packed, cuts = places.astype("<u2").tobytes(), 2 * np.searchsorted(of, np.arange(len(lines) + 1))
-            features = [packed[cuts[i] : cuts[i + 1]] for i in ordinary.tolist()]
-            yield pa.record_batch([pa.array(keys[ordinary].view(np.int64)), pa.array(features, pa.binary())], names=["key", "features"])
+            for part in in_parts(paragraphs(batch)):
+                words = split_words(pa.array(part, pa.binary()))
+                hashes, of = _ngrams(words)
+                keys = np.zeros(len(part), dtype=np.uint64)
+                np.add.at(keys, of, hashes)
+                ordinary = np.flatnonzero((words.per_text > 0) & ~_near_notices(words, known))
+                ordinary = ordinary[np.unique(keys[ordinary], return_index=True)[1]]
+                of, places = _held_ngrams(hashes, of, telling)
+                packed, cuts = places.astype("<u2").tobytes(), 2 * np.searchsorted(of, np.arange(len(part) + 1))
+                features = [packed[cuts[i] : cuts[i + 1]] for i in ordinary.tolist()]
+                yield pa.record_batch([pa.array(keys[ordinary].view(np.int64)), pa.array(features, pa.binary())], names=["key", "features"])
 
     found = docs.where("text is not null").select("text").mapInArrow(held, "key long, features binary")
     return found.distinct().groupBy("features").agg(F.count("*").alias("n"))
 
 
+def _vectors(features: pa.Array, size: int, added: list[np.ndarray] | None = None) -> pa.StructArray:
+    """A sparse vector of ``size`` ones and zeros from the places that each row has in ``features``, and in ``added`` if given."""
+    data, bounds = text_bytes(features.cast(pa.binary()))
+    places, of = data.view("<u2").astype(np.int64), np.repeat(np.arange(len(features)), np.diff(bounds) // 2)
+    if added:
+        places = np.concatenate([places, *added])
+        of = np.concatenate([of, np.repeat(np.arange(len(added)), [len(x) for x in added])])
+        of, places = np.divmod(np.unique(of * size + places), size)
+    cuts = pa.array(np.searchsorted(of, np.arange(len(features) + 1)), pa.int32())
+    fields = {
+        "type": np.zeros(len(features), dtype=np.int8),
+        "size": np.full(len(features), size, dtype=np.int32),
+        "indices": pa.ListArray.from_arrays(cuts, pa.array(places, pa.int32())),
+        "values": pa.ListArray.from_arrays(cuts, np.ones(len(places))),
+    }
+    return pa.StructArray.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in fields.values()], names=list(fields))
+
+
 def fit_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> LicenseModel:
     """Train on variants of the notices and on all ordinary paragraphs of ``docs``.
 
@@ -207,24 +253,33 @@ def fit_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> Li
     hashes, of = _ngrams(split_words(pa.array(texts, pa.binary())))
     telling = np.unique(hashes >> _SHIFT)  # n-grams of notices; all others keep weight 0
     of, places = _held_ngrams(hashes, of, telling)
-    names = [int(place).to_bytes(2, "little").hex().upper() for place in range(len(telling))]
-    variants = spark.createDataFrame(
-        [(i, float(label), [names[place] for place in places[of == i]]) for i, label in enumerate(labels)], "variant long, label double, added array<string>"
-    )
-    ordinary = materialize(ordinary_paragraphs(docs, telling, notices), "ordinary-paragraphs")
+    held = [places[of == i] for i in range(len(labels))]
+    with small_batches(spark):
+        ordinary = materialize(ordinary_paragraphs(docs, telling, notices), "ordinary-paragraphs")
     total = ordinary.agg(F.sum("n")).first()[0] or 0
-    weight = F.col("n") * F.lit(len(labels) / max(1, total))
-    variant = F.pmod(F.xxhash64("features"), F.lit(len(labels)))
-    ordinary = ordinary.select("n", F.expr("regexp_extract_all(hex(features), '....', 0)").alias("held"), variant.alias("variant"))
-    among = ordinary.join(F.broadcast(variants), "variant").select("label", weight.alias("weight"), F.array_union("held", "added").alias("held"))
-    examples = (
-        ordinary.select(F.lit(0.0).alias("label"), (ORDINARY_WEIGHT * weight).alias("weight"), "held")
-        .union(among).union(variants.select("label", F.lit(1.0), "added")).repartition(spark.sparkContext.defaultParallelism)
+    share = len(labels) / max(1, total)
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, variant = (batch.column(name).to_numpy() for name in ("n", "variant"))
+            alone = _vectors(batch.column("features"), len(telling))
+            among = _vectors(batch.column("features"), len(telling), [held[i] for i in variant.tolist()])
+            for label, weight, vectors in ((np.zeros(len(n)), ORDINARY_WEIGHT * share * n, alone), (np.array(labels, dtype=float)[variant], share * n, among)):
+                yield pa.record_batch([pa.array(label), pa.array(weight), vectors], names=["label", "weight", "features"])
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch.column("n"), _vectors(batch.column("features"), len(telling))], names=["n", "features"])
+
+    vector = T.StructField("features", VectorUDT())
+    kinds = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("weight", T.DoubleType()), vector])
+    variants = spark.createDataFrame(
+        [(float(label), 1.0, Vectors.sparse(len(telling), own.tolist(), [1.0] * len(own))) for label, own in zip(labels, held)], kinds
     )
-    vectors = CountVectorizerModel.from_vocabulary(names, "held", "features", binary=True)
+    variant = F.pmod(F.xxhash64("features"), F.lit(len(labels))).alias("variant")
     fitted = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=1e-4, elasticNetParam=0.0, standardization=False, maxIter=60
-    ).fit(vectors.transform(examples))
+    ).fit(ordinary.select("features", "n", variant).mapInArrow(examples, kinds).union(variants.coalesce(1)))
     weights = np.zeros((BUCKETS, len(families) + 1))
     found = fitted.coefficientMatrix.toArray().T
     weights[telling, : found.shape[1]] = found
@@ -234,7 +289,8 @@ def fit_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> Li
     if not total:
         return model
     chance = 1 - vector_to_array("probability")[0]
-    above = fitted.transform(vectors.transform(ordinary)).select("n", F.greatest(chance, F.lit(0.5)).alias("chance"))
+    counted = ordinary.select("features", "n").mapInArrow(vectors, T.StructType([T.StructField("n", T.LongType()), vector]))
+    above = fitted.transform(counted).select("n", F.greatest(chance, F.lit(0.5)).alias("chance"))
     return model._replace(threshold=above.agg(F.percentile("chance", 1 - UNKNOWN_SHARE, F.col("n"))).first()[0])
 
 
@@ -251,7 +307,7 @@ def _wrapped_notices(lines: list[bytes], row_of: np.ndarray, model: LicenseModel
             texts.append(before + b" " + after)
     if not texts:
         return []
-    chances = _probabilities(pa.array(texts, pa.binary()), model)
+    chances = probabilities(texts, model)
     found = []
     for n in np.flatnonzero(1 - chances[:, 0] >= model.threshold).tolist():
         first, last, cut = places[n]
@@ -290,16 +346,17 @@ def find_licenses(docs: DataFrame, model: LicenseModel, notices: dict[str, list[
         fitted = shared.value
         for batch in slices(batches):
             paragraphs, row_of = paragraphs_of(batch)
-            chances = _probabilities(paragraphs, fitted)
+            lines = paragraphs.to_pylist()
+            chances = probabilities(lines, fitted)
             hits = np.flatnonzero(1 - chances[:, 0] >= fitted.threshold)
-            wrapped = _wrapped_notices(paragraphs.to_pylist(), row_of, fitted, known, reach)
+            wrapped = _wrapped_notices(lines, row_of, fitted, known, reach)
             # the lines of a wrapped notice, and those on which its paragraph goes on, are no notices of another kind
             parts = {i for start, _, last, *_ in wrapped for i in range(start, last + 1)}
             first = np.searchsorted(row_of, np.arange(batch.num_rows))
             found = [(start, *rest) for start, _, _, *rest in wrapped]
             for i in hits.tolist():
                 best = int(chances[i, 1:].argmax())
-                words = set(paragraphs[i].as_py().lower().split())
+                words = set(lines[i].lower().split())
                 held = max(len(words & k) / len(k) for k in known[fitted.families[best]])
                 if held < RELATED_WORDS:
                     continue

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +156,22 @@ def test_licence_model_learns_from_every_ordinary_paragraph(spark):
     assert [(r["doc_id"], r["family"]) for r in found] == [(25_001, "MIT")]
 
 
+def test_judging_many_paragraphs_takes_little_memory_at_once():
+    # made up for this test: 12 MB of ordinary lines around one notice
+    lines = [b"the work of any person under these conditions"] * 270_000
+    lines[1000] = b"Released under the MIT License"
+    weights = np.zeros((licenses.BUCKETS, 2))
+    model = licenses.LicenseModel(["MIT"], weights, np.array([0.0, -1.0]), 0.5)
+    hashes, _ = licenses._ngrams(licenses.split_words(pa.array([b"MIT License"], pa.binary())))
+    weights[hashes >> licenses._SHIFT, 1] = 3.0
+    tracemalloc.start()
+    chances = licenses.probabilities(lines, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.flatnonzero(chances[:, 1] > 0.5).tolist() == [1000]
+    assert peak < 100e6
+
+
 def test_every_credential_in_a_word_is_a_candidate_with_its_name(spark):
     # all values are made up for this test
     a, b = hashlib.sha1(b"made up a").hexdigest(), hashlib.sha1(b"made up b").hexdigest()
