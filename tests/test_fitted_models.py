@@ -97,6 +97,11 @@ def test_a_finished_fit_is_freed_while_an_earlier_one_still_runs(rated, monkeypa
     assert tuned.trials.count() == 2
 
 
+def test_a_fit_frees_the_disk_of_old_factors_after_every_iteration(spark):
+    als = recommend._als("user_id", "item_id", rank=2, max_iter=20, reg=0.1, seed=1, blocks=2, cold="drop")
+    assert als.getCheckpointInterval() == 1
+
+
 def test_fits_side_by_side_share_the_cores_and_large_blocks_are_split():
     assert recommend.grid_blocks(1_000, 12, 4) == 3
     assert recommend.grid_blocks(1_000, 2, 4) == 1
