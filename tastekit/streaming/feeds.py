@@ -16,6 +16,8 @@ jobs' own, so a stream that has seen every row gives the batch result.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,7 @@ from tastekit.sources.movies import (
     movie_load_audit,
     parse_movie_lines,
 )
+from tastekit.sources.parsed import Parsed
 from tastekit.sources.purchases import parse_purchase_lines
 from tastekit.sources.survey import validate_answers
 from tastekit.streaming.tables import BATCH_COLUMN, read_batches, write_batch
@@ -83,9 +86,14 @@ def _start(stream: DataFrame, handle, checkpoint: str, name: str | None,
     return writer.start()
 
 
-def _cached(batch: DataFrame):
-    """Keep a micro-batch in memory while it feeds more than one output."""
-    return batch.persist()
+@contextmanager
+def _parsed_once(parsed: Parsed) -> Iterator[Parsed]:
+    """Keep the parsed rows of a micro-batch while they feed more than one output, so that each line is parsed once."""
+    kept = parsed.tagged.persist()
+    try:
+        yield parsed
+    finally:
+        kept.unpersist()
 
 
 # ---------------------------------------------------------------- movie feed
@@ -99,11 +107,9 @@ def start_movie_ratings_load(lines: DataFrame, ratings_path: str, quarantine_pat
     arrives, whatever its ``ts``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _cached(batch)
-        parsed = parse_movie_lines(batch)
-        write_batch(parsed.valid, ratings_path, batch_id)
-        write_batch(parsed.rejected, quarantine_path, batch_id)
-        batch.unpersist()
+        with _parsed_once(parse_movie_lines(batch)) as parsed:
+            write_batch(parsed.valid, ratings_path, batch_id)
+            write_batch(parsed.rejected, quarantine_path, batch_id)
 
     return _start(lines, handle, checkpoint, name, available_now)
 
@@ -139,12 +145,10 @@ def start_movie_ratings_merge(lines: DataFrame, current_path: str, quarantine_pa
     run = uuid.uuid4().hex
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _cached(batch)
-        parsed = parse_movie_lines(batch)
         table = current_ratings_table(batch.sparkSession, current_path)
-        table.write(merge_latest_ratings(parsed.valid), run, batch_id)
-        write_batch(parsed.rejected, quarantine_path, batch_id)
-        batch.unpersist()
+        with _parsed_once(parse_movie_lines(batch)) as parsed:
+            table.write(merge_latest_ratings(parsed.valid), run, batch_id)
+            write_batch(parsed.rejected, quarantine_path, batch_id)
         if fold_every and table.n_changes() >= fold_every:
             table.fold()
 
@@ -197,16 +201,14 @@ def start_purchase_statistics(lines: DataFrame, state_path: str, quarantine_path
     invalid lines go to quarantine and are not counted.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _cached(batch)
-        parsed = parse_purchase_lines(batch)
-        valid = parsed.valid
-        per_product = valid.groupBy("product").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
-        )
-        write_batch(per_product, f"{state_path}/products", batch_id)
-        write_batch(valid.select("customer").distinct(), f"{state_path}/customers", batch_id)
-        write_batch(parsed.rejected, quarantine_path, batch_id)
-        batch.unpersist()
+        with _parsed_once(parse_purchase_lines(batch)) as parsed:
+            valid = parsed.valid
+            per_product = valid.groupBy("product").agg(
+                F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
+            )
+            write_batch(per_product, f"{state_path}/products", batch_id)
+            write_batch(valid.select("customer").distinct(), f"{state_path}/customers", batch_id)
+            write_batch(parsed.rejected, quarantine_path, batch_id)
 
     return _start(lines, handle, checkpoint, name, available_now)
 

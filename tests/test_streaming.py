@@ -119,3 +119,20 @@ def test_purchase_statistics_stream_is_exact(spark, tmp_dir):
     r = feeds.current_purchase_statistics(spark, f"{root}/state").first()
     assert (r.n_orders, r.n_customers, str(r.revenue), r.top_product, r.top_count) == (5, 4, "6.51", "p1", 2)
     assert spark.read.parquet(f"{root}/quarantine").where(F.col("line_id") == 2).count() == 1
+
+
+def test_each_streamed_line_is_parsed_once(spark, tmp_dir, monkeypatch):
+    root, seen = os.path.join(tmp_dir, "parsed-once"), spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        seen.add(1)
+        return line
+
+    count = F.udf(counted, "string").asNondeterministic()
+    monkeypatch.setattr(feeds, "parse_movie_lines", lambda lines: parse_movie_lines(lines.withColumn("line", count("line"))))
+    _land(spark, _movie_rows(0, ["1::10::4::500", "bad line", "1::10::5::600"], "day1"), LINE_SCHEMA, f"{root}/landing")
+    _run(spark, f"{root}/landing", LINE_SCHEMA, lambda s: feeds.start_movie_ratings_merge(
+        s, f"{root}/current", f"{root}/quarantine", f"{root}/checkpoint", available_now=True))
+    assert [r["rating"] for r in feeds.current_movie_ratings(spark, f"{root}/current").collect()] == [5.0]
+    assert feeds.quarantined_movie_lines(spark, f"{root}/quarantine").count() == 1
+    assert seen.value == 3
